@@ -28,10 +28,10 @@ def _canon(v):
         return v
     if isinstance(v, dt.date):
         return dt.datetime(v.year, v.month, v.day)
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
+        return tuple(_canon(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     if hasattr(v, "item"):
         return _canon(v.item())
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        return tuple(_canon(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     return v
 
 
