@@ -47,6 +47,16 @@ def labelled_lines(lines: DataFrame) -> DataFrame:
     return labelled.withColumn("_copy", first_copy).where(F.col("_copy") == 1).drop("_copy")
 
 
+def leading_block(lines: DataFrame) -> DataFrame:
+    """Lines before the first line of their table whose ``col_name`` starts with ``#``."""
+    first_hash = F.min(F.when(F.col("col_name").startswith("#"), F.col("row_pos"))).over(
+        Window.partitionBy(*TABLE_KEY)
+    )
+    return lines.withColumn("_first_hash", first_hash).where(
+        F.col("_first_hash").isNull() | (F.col("row_pos") < F.col("_first_hash"))
+    ).drop("_first_hash")
+
+
 def attribute_lines(labelled: DataFrame) -> DataFrame:
     """Attribute lines: non-marker lines with a non-empty label in the
     ``# Detailed Table Information`` section.
