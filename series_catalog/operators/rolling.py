@@ -13,8 +13,9 @@ Row frames
     collected result is bounded by ``1 / share`` keys) and computed differently:
 
     1. each hot series is cut into segments that are contiguous in the series
-       order -- one per period, further cut into buckets of the unique row id, so
-       a segment never holds more than ``bucket_span`` rows;
+       order -- one per period, further cut into buckets of the unique row id
+       when that id follows the period in the order, so a segment never holds
+       more than ``bucket_span`` rows;
     2. every segment computes its frames locally; all rows past the first ``n``
        of a segment are already exact;
     3. the last ``n`` rows of each segment (its *tail*) are the only context later
@@ -109,11 +110,13 @@ def _with_frames(df: DataFrame, partition: Sequence[str], order: Sequence[str],
 
 
 def _segments(df: DataFrame, order: Sequence[str], policy: HotSeriesPolicy) -> dict[str, Column]:
-    """Segment columns that are monotone in the series order."""
+    """Segment columns that are monotone in the series order: the leading order
+    column, refined by buckets of the second one when it is an integer (for a
+    unique row id that bounds a segment by ``bucket_span`` rows).
+    """
     seg = {"_seg_lead": F.col(order[0])}
-    last = order[-1]
-    if len(order) > 1 and isinstance(df.schema[last].dataType, _INTEGRAL):
-        seg["_seg_bucket"] = F.floor(F.col(last) / F.lit(policy.bucket_span))
+    if len(order) > 1 and isinstance(df.schema[order[1]].dataType, _INTEGRAL):
+        seg["_seg_bucket"] = F.floor(F.col(order[1]) / F.lit(policy.bucket_span))
     return seg
 
 
