@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from series_catalog.functions.periods import day_index, month_index
-from series_catalog.operators import profile, rolling
+from series_catalog.operators import incremental, profile, rolling
+from series_catalog.session import scratch_dir
 from series_catalog.sources.tables import amounts
 
 SERIES_KEYS = ("func_id", "country_cd")
@@ -271,3 +272,54 @@ SELECT rec_id, period, func_id, country_cd, local_amt,
        {_frame_sql("SUM(local_amt)", "rolling_amt")}
 FROM amounts WHERE loaded_at < TIMESTAMP '2025-01-01 00:00:00'
 """
+
+
+RESTATEMENT_CUTOFF = "2026-01-01 00:00:00"
+
+
+def restated_rows(spark: SparkSession, data_dir: str, cutoff: str = RESTATEMENT_CUTOFF) -> DataFrame:
+    """Rows loaded before ``cutoff`` whose trailing five-row frame was changed by rows
+    loaded later, with the frame total before and after.
+    """
+    df = amounts(spark, data_dir).select(*AMOUNT_COLUMNS)
+    early = F.col("loaded_at") < load_time(cutoff)
+    out = incremental.restated_frames(df, SERIES_KEYS, SERIES_ORDER, "local_amt", early)
+    return out.select("rec_id", "func_id", "country_cd", "period", "before_amt", "after_amt")
+
+
+_WINDOW = "PARTITION BY func_id, country_cd ORDER BY period NULLS FIRST, rec_id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW"
+RESTATED_ROWS_SQL = f"""
+WITH e AS (SELECT rec_id, func_id, country_cd, period, SUM(local_amt) OVER w AS before_amt,
+                  list_sort(list(rec_id) OVER w) AS ids
+           FROM amounts WHERE loaded_at < TIMESTAMP '2026-01-01 00:00:00' WINDOW w AS ({_WINDOW})),
+f AS (SELECT rec_id, SUM(local_amt) OVER w AS after_amt, list_sort(list(rec_id) OVER w) AS ids
+      FROM amounts WINDOW w AS ({_WINDOW}))
+SELECT e.rec_id, func_id, country_cd, period, before_amt, after_amt
+FROM e JOIN f ON e.rec_id = f.rec_id WHERE e.ids <> f.ids
+"""
+
+
+def incremental_trailing_sum(
+    spark: SparkSession, data_dir: str, cutoff: str = RESTATEMENT_CUTOFF, buckets: int = 16
+) -> DataFrame:
+    """Maintain a trailing-total table in two loads and return it after the second.
+
+    Load one writes the table for rows loaded before ``cutoff``; load two adds all
+    later rows, many of them late for earlier periods, and replaces the totals of
+    the series they touch.  The table then equals a computation over all rows.
+    """
+    path = scratch_dir(spark, "trailing")
+    rows = amounts(spark, data_dir).select(*AMOUNT_COLUMNS)
+    cols = list(AMOUNT_COLUMNS[:5])
+
+    def frame(df: DataFrame) -> DataFrame:
+        return rolling.rolling_rows(df.select(*cols), SERIES_KEYS, SERIES_ORDER, "local_amt", "rolling_amt")
+
+    first = rows.where(F.col("loaded_at") < load_time(cutoff))
+    incremental.refresh_series(spark, path, first, first, frame, SERIES_KEYS, buckets)
+    later = rows.where(F.col("loaded_at") >= load_time(cutoff))
+    incremental.refresh_series(spark, path, rows, later, frame, SERIES_KEYS, buckets)
+    return spark.read.parquet(path).select(*cols, "rolling_amt")
+
+
+INCREMENTAL_TRAILING_SUM_SQL = TRAILING_SUM_SQL

@@ -52,3 +52,35 @@ def test_hot_series_shares_are_exact_below_sample_size(spark, sf001):
         ["amounts"],
     )
     assert_same_rows(actual, expected, key=["func_id", "country_cd"])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_restated_rows(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    assert_same_rows(A.restated_rows(spark, d).toPandas(), duckdb_frame(A.RESTATED_ROWS_SQL, d, ["amounts"]),
+                     key=["rec_id"])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_incremental_table_equals_full_computation(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    got = A.incremental_trailing_sum(spark, d)
+    assert_same_rows(got.toPandas(), duckdb_frame(A.INCREMENTAL_TRAILING_SUM_SQL, d, ["amounts"]), key=["rec_id"])
+
+
+def test_incremental_update_is_idempotent(spark, sf001):
+    from series_catalog.operators import incremental, rolling
+    from series_catalog.session import scratch_dir
+    rows = spark.read.parquet(f"{sf001}/amounts.parquet").select(*A.AMOUNT_COLUMNS[:5])
+    path = scratch_dir(spark, "idem")
+
+    def frame(df):
+        return rolling.rolling_rows(df, A.SERIES_KEYS, A.SERIES_ORDER, "local_amt", "rolling_amt")
+
+    incremental.refresh_series(spark, path, rows, rows, frame, A.SERIES_KEYS, 8)
+    new = rows.where("func_id = 7")
+    incremental.refresh_series(spark, path, rows, new, frame, A.SERIES_KEYS, 8)
+    incremental.refresh_series(spark, path, rows, new, frame, A.SERIES_KEYS, 8)
+    back = spark.read.parquet(path).drop("bucket")
+    assert back.count() == rows.count() == back.select("rec_id").distinct().count()
+    assert back.exceptAll(frame(rows)).count() == 0
