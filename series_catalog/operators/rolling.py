@@ -9,8 +9,9 @@ Row frames
     it".  The plain plan is one window partitioned by the keys: one hash exchange,
     then a sort and a sliding frame per task.  That plan puts a whole series into
     one task, so a series holding a large share of all rows would make one task
-    as large as that share.  Such *hot* series are found first (an aggregate whose
-    collected result is bounded by ``1 / share`` keys) and computed differently:
+    as large as that series.  Series with more rows than one task should sort are
+    *hot*; they are found first (one aggregate; there are at most
+    ``rows / min_rows`` of them, a size-checked broadcast) and computed differently:
 
     1. each hot series is cut into segments that are contiguous in the series
        order -- one per period, further cut into buckets of the unique row id
@@ -36,7 +37,6 @@ Calendar frames
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -44,6 +44,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from series_catalog.session import freeze
+
 FrameAggs = Mapping[str, tuple[Column, int]]
 
 
@@ -51,57 +53,50 @@ FrameAggs = Mapping[str, tuple[Column, int]]
 class HotSeriesPolicy:
     """When a series is split across tasks instead of being framed in one.
 
-    A series is hot when it holds at least ``share`` of all rows and at least
-    ``min_rows`` rows.  At most ``1 / share`` series can qualify, which bounds the
-    list of hot keys the driver collects.
+    A series is hot when it holds at least ``min_rows`` rows -- more than one task
+    should sort.  There are at most ``total_rows / min_rows`` hot series; their
+    keys are materialised in the checkpoint folder and broadcast when that list
+    stays under ``broadcast_keys`` entries, otherwise joined without a hint (AQE
+    then splits the skewed join partitions).  ``bucket_span`` bounds the rows of
+    one segment of a hot series.
     """
 
-    share: float = 0.01
-    min_rows: int = 10_000
+    min_rows: int = 2_000_000
     bucket_span: int = 1 << 20
-
-    def threshold(self, total_rows: int) -> int:
-        return max(self.min_rows, math.ceil(self.share * total_rows), 1)
+    broadcast_keys: int = 2_000_000
 
 
 DEFAULT_POLICY = HotSeriesPolicy()
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+_HOT = "_hot_series"
 
 
 def find_hot_series(
     df: DataFrame, keys: Sequence[str], policy: HotSeriesPolicy = DEFAULT_POLICY
-) -> list[tuple]:
-    """Key tuples of the series that hold at least the policy's share of rows.
+) -> DataFrame | None:
+    """Keys of the series with at least ``policy.min_rows`` rows, or None.
 
-    Counting is an aggregate with map-side partial counts; only the qualifying
-    keys reach the driver, and there are at most ``1 / share`` of them.
+    A row count first (one scan, no shuffle) skips the search for inputs smaller
+    than one hot series.  Otherwise one aggregate with map-side partial counts
+    finds the keys, frozen in the checkpoint folder so they are computed once.
     """
-    total = df.count()
-    threshold = policy.threshold(total)
-    if total < threshold:
-        return []
-    bound = int(1 / policy.share) + 1
-    rows = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= threshold)
-        .select(*keys)
-        .limit(bound)
-        .collect()
-    )
-    return [tuple(r) for r in rows]
+    if df.count() < policy.min_rows:
+        return None
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    hot = freeze(counts.where(F.col("_n") >= policy.min_rows).select(*keys))
+    n_hot = hot.count()
+    if n_hot == 0:
+        return None
+    return F.broadcast(hot) if n_hot <= policy.broadcast_keys else hot
 
 
-def key_in(keys: Sequence[str], values: Sequence[tuple]) -> Column:
-    """NULL-safe membership of the row's key tuple in a short list of tuples."""
-    cond = F.lit(False)
-    for tup in values:
-        term = F.lit(True)
-        for k, v in zip(keys, tup):
-            term = term & F.col(k).eqNullSafe(F.lit(v))
-        cond = cond | term
-    return cond
+def mark_hot(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """``df`` with a boolean ``_hot_series`` column (NULL-safe key match)."""
+    flagged = hot.select(*[F.col(k).alias(f"_h_{k}") for k in keys]).withColumn(_HOT, F.lit(True))
+    cond = [F.col(k).eqNullSafe(F.col(f"_h_{k}")) for k in keys]
+    joined = df.join(flagged, cond, "left")
+    return joined.select(*df.columns, F.coalesce(F.col(_HOT), F.lit(False)).alias(_HOT))
 
 
 def _with_frames(df: DataFrame, partition: Sequence[str], order: Sequence[str], aggs: FrameAggs) -> DataFrame:
@@ -161,24 +156,24 @@ def trailing_rows(
     order: Sequence[str],
     aggs: FrameAggs,
     policy: HotSeriesPolicy | None = DEFAULT_POLICY,
-    hot: Sequence[tuple] | None = None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Add one column per ``aggs`` entry ``name -> (aggregate, n)``: the aggregate over
     the row and the up to ``n`` rows before it in its series.
 
     ``order`` lists column names, ascending with NULLs first; it should be a total
     order within a series (end it with a unique id), otherwise ties are broken
-    arbitrarily.  ``policy=None`` disables hot-series splitting; ``hot`` passes a
-    precomputed list of hot key tuples.
+    arbitrarily.  ``policy=None`` disables hot-series splitting; ``hot`` passes
+    the keys of the series to split.
     """
     keys, order = list(keys), list(order)
+    if hot is None and policy is not None:
+        hot = find_hot_series(df, keys, policy)
     if hot is None:
-        hot = find_hot_series(df, keys, policy) if policy is not None else []
-    if not hot:
         return _with_frames(df, keys, order, aggs)
-    is_hot = key_in(keys, hot)
-    normal = _with_frames(df.where(~is_hot), keys, order, aggs)
-    split = _split_frames(df.where(is_hot), keys, order, aggs, policy or DEFAULT_POLICY)
+    marked = mark_hot(df, keys, hot)
+    normal = _with_frames(marked.where(~F.col(_HOT)).drop(_HOT), keys, order, aggs)
+    split = _split_frames(marked.where(F.col(_HOT)).drop(_HOT), keys, order, aggs, policy or DEFAULT_POLICY)
     return normal.unionByName(split)
 
 

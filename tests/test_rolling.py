@@ -49,7 +49,7 @@ def _by_id(df, col):
     return [r[col] for r in df.orderBy("id").collect()]
 
 
-@pytest.mark.parametrize("policy", [None, HotSeriesPolicy(share=0.0001, min_rows=1, bucket_span=2)])
+@pytest.mark.parametrize("policy", [None, HotSeriesPolicy(min_rows=1, bucket_span=2), HotSeriesPolicy(min_rows=4)])
 def test_row_frames(edge, policy):
     keys, order = ["func_id", "country_cd"], ["period", "id"]
     out = rolling.rolling_rows(edge, keys, order, "amt", "s", policy=policy)
@@ -96,10 +96,11 @@ def _random_rows(n, seed):
 
 @pytest.mark.parametrize("seed", [1, 2])
 @pytest.mark.parametrize("span", [1, 3, 1 << 20])
-def test_split_plan_matches_python_loop(spark, seed, span):
+@pytest.mark.parametrize("min_rows", [1, 100])
+def test_split_plan_matches_python_loop(spark, seed, span, min_rows):
     rows = _random_rows(600, seed)
     df = spark.createDataFrame(rows, "id long, func_id int, country_cd int, period date, amt int").repartition(5)
-    policy = HotSeriesPolicy(share=0.2, min_rows=1, bucket_span=span)
+    policy = HotSeriesPolicy(min_rows=min_rows, bucket_span=span)
     aggs = {
         "s3": (F.sum("amt"), 2),
         "s5": (F.sum("amt"), 4),
@@ -121,17 +122,28 @@ def test_split_plan_matches_python_loop(spark, seed, span):
 def test_hot_series_are_found_and_bounded(spark):
     rows = _random_rows(600, 3)
     df = spark.createDataFrame(rows, "id long, func_id int, country_cd int, period date, amt int")
-    hot = rolling.find_hot_series(df, ["func_id", "country_cd"], HotSeriesPolicy(share=0.3, min_rows=1))
-    assert hot == [(7, 250)]
-    assert rolling.find_hot_series(df, ["func_id", "country_cd"], HotSeriesPolicy(min_rows=10_000)) == []
+    hot = rolling.find_hot_series(df, ["func_id", "country_cd"], HotSeriesPolicy(min_rows=300))
+    assert [tuple(r) for r in hot.collect()] == [(7, 250)]
+    assert rolling.find_hot_series(df, ["func_id", "country_cd"], HotSeriesPolicy(min_rows=10_000)) is None
 
 
-def test_split_plan_has_no_python_and_one_input_exchange(spark, sf001):
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_plain_plan_is_one_exchange_in_the_jvm(spark, sf001):
+    df = spark.read.parquet(f"{sf001}/amounts.parquet").select("rec_id", "period", "func_id", "country_cd", "local_amt")
+    plan = _plan(rolling.rolling_rows(df, ["func_id", "country_cd"], ["period", "rec_id"], "local_amt", "s"))
+    assert plan.count("Exchange") == 1 and "Python" not in plan
+    assert "ReadSchema: struct<rec_id" in df._jdf.queryExecution().executedPlan().toString() or "FileScan" in plan
+
+
+def test_split_plan_marks_hot_rows_by_broadcast_and_stays_in_the_jvm(spark, sf001):
     df = spark.read.parquet(f"{sf001}/amounts.parquet").select("rec_id", "period", "func_id", "country_cd", "local_amt")
     out = rolling.trailing_rows(
         df, ["func_id", "country_cd"], ["period", "rec_id"], {"s": (F.sum("local_amt"), 4)},
-        policy=HotSeriesPolicy(share=0.05, min_rows=1),
+        policy=HotSeriesPolicy(min_rows=1000),
     )
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "BatchEvalPython" not in plan
-    assert "PushedFilters" in plan or "FileScan" in plan
+    plan = _plan(out)
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    assert "Python" not in plan
