@@ -12,7 +12,7 @@ The ``*_SQL`` constants state the same results in plain SQL over a table named
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from series_catalog.functions.periods import day_index, month_index
@@ -323,3 +323,29 @@ def incremental_trailing_sum(
 
 
 INCREMENTAL_TRAILING_SUM_SQL = TRAILING_SUM_SQL
+
+
+def first_deliveries(df: DataFrame) -> DataFrame:
+    """Rows with re-delivered copies removed: among rows equal in period, series
+    keys and amount (NULLs equal), the earliest loaded one (then lowest rec_id)
+    stays.  Groups are keyed by period as well, so no group is a whole series.
+    """
+    copy = ["func_id", "country_cd", "period", "local_amt"]
+    first = F.row_number().over(Window.partitionBy(*copy).orderBy("loaded_at", "rec_id"))
+    return df.withColumn("_copy", first).where(F.col("_copy") == 1).drop("_copy")
+
+
+def trailing_sum_first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trailing five-row totals over amounts with re-delivered copies counted once."""
+    df = first_deliveries(amounts(spark, data_dir).select(*AMOUNT_COLUMNS)).select(*AMOUNT_COLUMNS[:5])
+    return rolling.rolling_rows(df, SERIES_KEYS, SERIES_ORDER, "local_amt", "rolling_amt")
+
+
+TRAILING_SUM_FIRST_DELIVERIES_SQL = f"""
+WITH f AS (
+  SELECT * FROM amounts
+  QUALIFY row_number() OVER (PARTITION BY func_id, country_cd, period, local_amt ORDER BY loaded_at, rec_id) = 1)
+SELECT rec_id, period, func_id, country_cd, local_amt,
+       {_frame_sql("SUM(local_amt)", "rolling_amt")}
+FROM f
+"""
