@@ -85,3 +85,11 @@ def test_incremental_update_is_idempotent(spark, sf001):
     back = spark.read.parquet(path).drop("bucket")
     assert back.count() == rows.count() == back.select("rec_id").distinct().count()
     assert back.exceptAll(frame(rows)).count() == 0
+
+
+@pytest.mark.parametrize("min_rows", [1, 500])
+def test_sql_form_with_split_series(spark, data_root, min_rows):
+    from series_catalog.operators.rolling import HotSeriesPolicy
+    d = f"{data_root}/odd"
+    got = A.trailing_sum_in_sql(spark, d, HotSeriesPolicy(min_rows=min_rows, bucket_span=8)).toPandas()
+    assert_same_rows(got, duckdb_frame(A.TRAILING_SUM_IN_SQL_SQL, d, ["amounts"]), ordered=True)
