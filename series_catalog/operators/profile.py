@@ -75,3 +75,36 @@ def hot_series_shares(
     counts = sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     share = F.col("_n") / F.lit(float(size))
     return counts.where(share >= min_share).select(*keys, share.alias("share"))
+
+
+def series_quality(
+    df: DataFrame, keys: Sequence[str], period: str, value: str, loaded_at: str, late_days: int = 30
+) -> DataFrame:
+    """Delivery quality of every series: n_rows, n_null_amount, n_redelivered
+    (rows repeating an earlier row's period and amount), n_restated (extra
+    distinct amounts delivered for one period) and n_late (rows loaded more than
+    ``late_days`` days after their period).
+
+    Three chained aggregates -- per (series, period, amount), per (series,
+    period), per series -- each with map-side partial aggregation and no join.
+    """
+    keys = list(keys)
+    late = F.datediff(F.to_date(F.col(loaded_at)), F.col(period)) > late_days
+    copies = df.groupBy(*keys, period, value).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(late).alias("_late")
+    )
+    periods = copies.groupBy(*keys, period).agg(
+        F.sum("_n").alias("_n"),
+        F.sum(F.col("_n") - 1).alias("_copies"),
+        F.count(value).alias("_amounts"),
+        F.sum(F.when(F.col(value).isNull(), F.col("_n")).otherwise(0)).alias("_null"),
+        F.sum("_late").alias("_late"),
+    )
+    restated = F.when(F.col(period).isNotNull(), F.greatest(F.col("_amounts") - 1, F.lit(0))).otherwise(0)
+    return periods.groupBy(*keys).agg(
+        F.sum("_n").cast("long").alias("n_rows"),
+        F.sum("_null").cast("long").alias("n_null_amount"),
+        F.sum("_copies").cast("long").alias("n_redelivered"),
+        F.sum(restated).cast("long").alias("n_restated"),
+        F.sum("_late").cast("long").alias("n_late"),
+    )

@@ -395,3 +395,26 @@ SELECT rec_id, period, func_id, country_cd, local_amt,
        {_frame_sql("SUM(local_amt)", "rolling_amt")}
 FROM f
 """
+
+
+def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series: rows, NULL amounts, re-delivered copies, restatements and late loads."""
+    df = amounts(spark, data_dir).select(*AMOUNT_COLUMNS)
+    return profile.series_quality(df, SERIES_KEYS, "period", "local_amt", "loaded_at")
+
+
+DELIVERY_QUALITY_SQL = """
+WITH g1 AS (
+  SELECT func_id, country_cd, period, local_amt, count(*) AS n,
+         count(*) FILTER (WHERE date_diff('day', period, CAST(loaded_at AS DATE)) > 30) AS late
+  FROM amounts GROUP BY func_id, country_cd, period, local_amt),
+g2 AS (
+  SELECT func_id, country_cd, period, sum(n) AS n, sum(n - 1) AS copies, count(local_amt) AS amounts,
+         sum(CASE WHEN local_amt IS NULL THEN n ELSE 0 END) AS null_amt, sum(late) AS late
+  FROM g1 GROUP BY func_id, country_cd, period)
+SELECT func_id, country_cd, CAST(sum(n) AS BIGINT) AS n_rows, CAST(sum(null_amt) AS BIGINT) AS n_null_amount,
+       CAST(sum(copies) AS BIGINT) AS n_redelivered,
+       CAST(sum(CASE WHEN period IS NOT NULL THEN greatest(amounts - 1, 0) ELSE 0 END) AS BIGINT) AS n_restated,
+       CAST(sum(late) AS BIGINT) AS n_late
+FROM g2 GROUP BY func_id, country_cd
+"""

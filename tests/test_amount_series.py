@@ -21,6 +21,7 @@ CASES = [
     (A.trailing_sum_as_of, A.TRAILING_SUM_AS_OF_SQL, ["rec_id"]),
     (A.shared_view_read, A.SHARED_VIEW_SQL, ["rec_id"]),
     (A.trailing_sum_first_deliveries, A.TRAILING_SUM_FIRST_DELIVERIES_SQL, ["rec_id"]),
+    (A.delivery_quality, A.DELIVERY_QUALITY_SQL, ["func_id", "country_cd"]),
 ]
 
 
