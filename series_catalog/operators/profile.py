@@ -81,9 +81,10 @@ def series_quality(
     df: DataFrame, keys: Sequence[str], period: str, value: str, loaded_at: str, late_days: int = 30
 ) -> DataFrame:
     """Delivery quality of every series: n_rows, n_null_amount, n_redelivered
-    (rows repeating an earlier row's period and amount), n_restated (extra
-    distinct amounts delivered for one period) and n_late (rows loaded more than
-    ``late_days`` days after their period).
+    (rows repeating an earlier row's period and amount), n_extra_amounts (distinct
+    amounts delivered for one period beyond the first: tied points or
+    restatements, which the rows alone do not tell apart) and n_late (rows loaded
+    more than ``late_days`` days after their period).
 
     Three chained aggregates -- per (series, period, amount), per (series,
     period), per series -- each with map-side partial aggregation and no join.
@@ -105,6 +106,6 @@ def series_quality(
         F.sum("_n").cast("long").alias("n_rows"),
         F.sum("_null").cast("long").alias("n_null_amount"),
         F.sum("_copies").cast("long").alias("n_redelivered"),
-        F.sum(restated).cast("long").alias("n_restated"),
+        F.sum(restated).cast("long").alias("n_extra_amounts"),
         F.sum("_late").cast("long").alias("n_late"),
     )

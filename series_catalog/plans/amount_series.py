@@ -414,7 +414,7 @@ g2 AS (
   FROM g1 GROUP BY func_id, country_cd, period)
 SELECT func_id, country_cd, CAST(sum(n) AS BIGINT) AS n_rows, CAST(sum(null_amt) AS BIGINT) AS n_null_amount,
        CAST(sum(copies) AS BIGINT) AS n_redelivered,
-       CAST(sum(CASE WHEN period IS NOT NULL THEN greatest(amounts - 1, 0) ELSE 0 END) AS BIGINT) AS n_restated,
+       CAST(sum(CASE WHEN period IS NOT NULL THEN greatest(amounts - 1, 0) ELSE 0 END) AS BIGINT) AS n_extra_amounts,
        CAST(sum(late) AS BIGINT) AS n_late
 FROM g2 GROUP BY func_id, country_cd
 """
