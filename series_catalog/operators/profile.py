@@ -101,11 +101,11 @@ def series_quality(
         F.sum(F.when(F.col(value).isNull(), F.col("_n")).otherwise(0)).alias("_null"),
         F.sum("_late").alias("_late"),
     )
-    restated = F.when(F.col(period).isNotNull(), F.greatest(F.col("_amounts") - 1, F.lit(0))).otherwise(0)
+    extra = F.when(F.col(period).isNotNull(), F.greatest(F.col("_amounts") - 1, F.lit(0))).otherwise(0)
     return periods.groupBy(*keys).agg(
         F.sum("_n").cast("long").alias("n_rows"),
         F.sum("_null").cast("long").alias("n_null_amount"),
         F.sum("_copies").cast("long").alias("n_redelivered"),
-        F.sum(restated).cast("long").alias("n_extra_amounts"),
+        F.sum(extra).cast("long").alias("n_extra_amounts"),
         F.sum("_late").cast("long").alias("n_late"),
     )

@@ -81,8 +81,8 @@ def test_files_read_with_exact_line_numbers(spark):
                    ("a/b/x.csv", 4, "last"), ("y.csv", 1, "h")]
 
 
-def test_typed_csv_reader_on_the_original_sample(spark):
-    # The three sample rows of the original job: one series on three days.
+def test_typed_csv_reader_on_a_three_day_sample(spark):
+    # Made-up sample: one series on three days.
     root = scratch_dir(spark, "sample").removeprefix("file:")
     os.makedirs(root)
     with open(f"{root}/t21_series.csv", "w") as f:
