@@ -346,25 +346,25 @@ FROM e JOIN f ON e.rec_id = f.rec_id WHERE e.ids <> f.ids
 
 
 def incremental_trailing_sum(
-    spark: SparkSession, data_dir: str, cutoff: str = RESTATEMENT_CUTOFF, buckets: int = 16
+    spark: SparkSession, data_dir: str, cutoff: str = RESTATEMENT_CUTOFF, buckets: int = 4
 ) -> DataFrame:
     """Maintain a trailing-total table in two loads and return it after the second.
 
     Load one writes the table for rows loaded before ``cutoff``; load two adds all
-    later rows, many of them late for earlier periods, and replaces the totals of
-    the series they touch.  The table then equals a computation over all rows.
+    later rows, many of them late for earlier periods, and recomputes only the
+    frames from each touched series' earliest new row onward.  The table then
+    equals a computation over all rows.
     """
     path = scratch_dir(spark, "trailing")
-    rows = amounts(spark, data_dir).select(*AMOUNT_COLUMNS)
+    rows = amounts(spark, data_dir)
     cols = list(AMOUNT_COLUMNS[:5])
 
     def frame(df: DataFrame) -> DataFrame:
-        return rolling.rolling_rows(df.select(*cols), SERIES_KEYS, SERIES_ORDER, "local_amt", "rolling_amt")
+        return rolling.rolling_rows(df, SERIES_KEYS, SERIES_ORDER, "local_amt", "rolling_amt")
 
-    first = rows.where(F.col("loaded_at") < load_time(cutoff))
-    incremental.refresh_series(spark, path, first, first, frame, SERIES_KEYS, buckets)
-    later = rows.where(F.col("loaded_at") >= load_time(cutoff))
-    incremental.refresh_series(spark, path, rows, later, frame, SERIES_KEYS, buckets)
+    for load in (F.col("loaded_at") < load_time(cutoff), F.col("loaded_at") >= load_time(cutoff)):
+        incremental.refresh(spark, path, rows.where(load).select(*cols), frame, SERIES_KEYS, SERIES_ORDER,
+                            buckets=buckets)
     return spark.read.parquet(path).select(*cols, "rolling_amt")
 
 

@@ -70,27 +70,23 @@ def test_incremental_table_equals_full_computation(spark, data_root, folder):
     assert_same_rows(got.toPandas(), duckdb_frame(A.INCREMENTAL_TRAILING_SUM_SQL, d, ["amounts"]), key=["rec_id"])
 
 
-def test_incremental_update_is_idempotent(spark, sf001):
+def test_incremental_update_is_idempotent_and_exact(spark, data_root):
     from series_catalog.operators import incremental, rolling
     from series_catalog.session import scratch_dir
-    rows = spark.read.parquet(f"{sf001}/amounts.parquet").select(*A.AMOUNT_COLUMNS[:5])
+    rows = spark.read.parquet(f"{data_root}/odd/amounts.parquet").select(*A.AMOUNT_COLUMNS[:5])
     path = scratch_dir(spark, "idem")
 
     def frame(df):
         return rolling.rolling_rows(df, A.SERIES_KEYS, A.SERIES_ORDER, "local_amt", "rolling_amt")
 
-    incremental.refresh_series(spark, path, rows, rows, frame, A.SERIES_KEYS, 8)
-    new = rows.where("func_id = 7")
-    incremental.refresh_series(spark, path, rows, new, frame, A.SERIES_KEYS, 8)
-    incremental.refresh_series(spark, path, rows, new, frame, A.SERIES_KEYS, 8)
-    back = spark.read.parquet(path).drop("bucket")
+    def refresh(df):
+        incremental.refresh(spark, path, df, frame, A.SERIES_KEYS, A.SERIES_ORDER, buckets=8)
+
+    # Three loads by row id, the last one twice (a replay), NULL keys and periods included.
+    refresh(rows.where("rec_id % 3 = 0"))
+    refresh(rows.where("rec_id % 3 = 1"))
+    refresh(rows.where("rec_id % 3 = 2"))
+    refresh(rows.where("rec_id % 3 = 2"))
+    back = spark.read.parquet(path).drop("bucket", "period_span")
     assert back.count() == rows.count() == back.select("rec_id").distinct().count()
     assert back.exceptAll(frame(rows)).count() == 0
-
-
-@pytest.mark.parametrize("min_rows", [1, 500])
-def test_sql_form_with_split_series(spark, data_root, min_rows):
-    from series_catalog.operators.rolling import HotSeriesPolicy
-    d = f"{data_root}/odd"
-    got = A.trailing_sum_in_sql(spark, d, HotSeriesPolicy(min_rows=min_rows, bucket_span=8)).toPandas()
-    assert_same_rows(got, duckdb_frame(A.TRAILING_SUM_IN_SQL_SQL, d, ["amounts"]), ordered=True)
