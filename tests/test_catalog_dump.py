@@ -121,3 +121,25 @@ def test_filters(spark):
     assert inventory.filter_table_initials(entries, ["fact_a"]).count() == 0
     assert inventory.filter_table_initials(entries, ["N.A.", "x"]).count() == 3
     assert inventory.filter_persistent(entries).count() == 2
+
+
+def _jobs_for(spark, group, action):
+    sc = spark.sparkContext
+    sc.setJobGroup(group, group)
+    try:
+        action()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    return len(sc.statusTracker().getJobIdsForGroup(group))
+
+
+@pytest.mark.parametrize("job", [C.tables_inventory, C.columns_inventory], ids=["tables", "columns"])
+def test_job_count_does_not_grow_with_the_catalog(spark, data_root, job):
+    counts = []
+    for folder in ("sf0.001", "sf0.01", "sf0.1"):
+        d = f"{data_root}/{folder}"
+        counts.append(_jobs_for(spark, f"inv-{job.__name__}-{folder}",
+                                lambda: job(spark, d).write.format("noop").mode("overwrite").save()))
+    # 45, 450 and 4,500 listed tables: a fixed handful of jobs each time; AQE's
+    # runtime choice of join strategy may add or save one.
+    assert max(counts) <= 12 and max(counts) - min(counts) <= 1, counts
