@@ -5,9 +5,10 @@ Catalog commands run on the driver, one listing per database and two per table
 nothing more; all interpretation happens in the inventory operators, which see
 the same frames whether they come from here or from stored dumps.
 
-Per-table results are gathered in batches and appended to Parquet under a
-scratch folder, so driver memory stays bounded by one batch however large the
-catalog is.  The selection filters apply to the table listing before any table
+Listings are landed one database at a time and per-table results in batches,
+all appended to Parquet under a scratch folder, so driver memory stays bounded
+by one database's listing or one batch however large the catalog is; the table
+names to describe are streamed back one partition at a time.  The selection filters apply to the table listing before any table
 is described.  A table that cannot be described fails the crawl with its name.
 """
 
@@ -39,18 +40,29 @@ def list_databases(spark: SparkSession) -> DataFrame:
     return df.select(F.col(df.columns[0]).alias("owner"))
 
 
+def _listing(spark: SparkSession, db: str) -> DataFrame:
+    shown = spark.sql(f"SHOW TABLES IN {quote_ident(db)}")
+    return shown.select(
+        F.col("namespace").alias("owner"),
+        F.col("tableName").alias("table_name"),
+        F.col("isTemporary").alias("is_temporary"),
+    )
+
+
 def list_tables(spark: SparkSession, databases: Iterable[str] | None = None) -> DataFrame:
     """Tables and views of every database: owner, table_name, is_temporary.
 
-    Session temporary views are reported once, with an empty owner.  Listings are
-    catalog metadata held on the driver; they are gathered into one frame.
+    Session temporary views are reported once, with an empty owner.  Each
+    database's listing is landed in scratch Parquet before the next is taken, so
+    the driver holds one database's listing at a time.
     """
     names = list(databases) if databases is not None else [r.owner for r in list_databases(spark).collect()]
-    rows = set()
+    folder = scratch_dir(spark, "listing")
     for db in names:
-        for r in spark.sql(f"SHOW TABLES IN {quote_ident(db)}").collect():
-            rows.add((r["namespace"], r["tableName"], bool(r["isTemporary"])))
-    return spark.createDataFrame(sorted(rows), TABLES_SCHEMA)
+        _listing(spark, db).write.mode("append").parquet(folder)
+    if not names:
+        return spark.createDataFrame([], TABLES_SCHEMA)
+    return spark.read.schema(TABLES_SCHEMA).parquet(folder).distinct()
 
 
 def _describe(spark: SparkSession, owner: str, table: str) -> tuple[tuple, list[tuple]]:
@@ -113,7 +125,7 @@ def _describe_all(spark: SparkSession, tables: DataFrame, batch_size: int, paral
         return _describe(spark, t[0], t[1])
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        for batch in _batches(((r.owner, r.table_name) for r in keys.collect()), batch_size):
+        for batch in _batches(((r.owner, r.table_name) for r in keys.toLocalIterator()), batch_size):
             results = list(pool.map(describe, batch))
             spark.createDataFrame([c for c, _ in results], COLUMN_LISTS_SCHEMA).write.mode("append").parquet(
                 f"{folder}/column_lists"
