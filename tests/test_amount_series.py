@@ -5,6 +5,7 @@ table copy with nulls, repeated rows and repeated keys.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duckdb_frame
 from series_catalog.plans import amount_series as A
@@ -90,3 +91,24 @@ def test_incremental_update_is_idempotent_and_exact(spark, data_root):
     back = spark.read.parquet(path).drop("bucket", "period_span")
     assert back.count() == rows.count() == back.select("rec_id").distinct().count()
     assert back.exceptAll(frame(rows)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_incremental_update_reading_recent_partitions_only(spark, data_root, folder):
+    from series_catalog.operators import incremental, rolling
+    from series_catalog.session import scratch_dir
+    rows = spark.read.parquet(f"{data_root}/{folder}/amounts.parquet").select(*A.AMOUNT_COLUMNS[:5])
+    path = scratch_dir(spark, "recent")
+
+    def frame(df):
+        return rolling.rolling_rows(df, A.SERIES_KEYS, A.SERIES_ORDER, "local_amt", "rolling_amt")
+
+    # Old periods (and NULL periods) first, then only dated rows from 2024 on, so the
+    # update reads 2023 onward and falls back to older partitions for sparse series.
+    recent = F.col("period") >= F.lit("2024-01-01").cast("date")
+    incremental.refresh(spark, path, rows.where(~recent | F.col("period").isNull()), frame,
+                        A.SERIES_KEYS, A.SERIES_ORDER, buckets=4)
+    incremental.refresh(spark, path, rows.where(recent), frame, A.SERIES_KEYS, A.SERIES_ORDER, buckets=4)
+    back = spark.read.parquet(path).drop("bucket", "period_span")
+    assert back.count() == rows.count()
+    assert back.exceptAll(frame(rows)).count() == 0
