@@ -147,3 +147,15 @@ def test_split_plan_marks_hot_rows_by_broadcast_and_stays_in_the_jvm(spark, sf00
     plan = _plan(out)
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "Python" not in plan
+
+
+def test_split_plan_with_a_text_tie_breaker(spark):
+    rows = _random_rows(500, 5)
+    named = [(f"file_{r[0] % 7}", r[0] % 1000, *r[1:]) for r in rows]
+    df = spark.createDataFrame(named, "file string, line long, func_id int, country_cd int, period date, amt int")
+    order = ["period", "file", "line"]
+    aggs = {"s5": (F.sum("amt"), 4)}
+    split = rolling.trailing_rows(df, ["func_id", "country_cd"], order, aggs, policy=HotSeriesPolicy(min_rows=50))
+    plain = rolling.trailing_rows(df, ["func_id", "country_cd"], order, aggs, policy=None)
+    assert split.count() == plain.count() == len(named)
+    assert split.exceptAll(plain).count() == 0
