@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from series_catalog.functions.labels import ATTRIBUTE_RULES, MISSING
+from series_catalog.functions.labels import ATTRIBUTE_RULES, MISSING, rule_flags
 from series_catalog.operators import describe
 from series_catalog.operators.describe import PARTITIONS, TABLE_KEY
 
@@ -128,20 +128,37 @@ def summary_by_database(
     """Per database: n_tables, n_views, n_external, n_columnless, n_partitioned and
     n_columns.  A table's type is its first attribute line matching ``type``;
     tables without columns count in neither n_views nor n_external.
+
+    One pass over the labelled lines feeds both per-table facts: the type lines
+    and the partition-section lines are joined once with the column names and
+    folded by one aggregate per table.
     """
-    counts = column_counts(tables, column_lists)
-    attrs = describe.table_attributes(labelled).select(*TABLE_KEY, "table_type")
+    type_rule = next(r for r in ATTRIBUTE_RULES if r[0] == "table_type")
+    is_type = (
+        (F.col("section") == describe.DETAILED) & ~F.col("is_marker") & (F.col("col_name") != "")
+        & rule_flags("col_name")[type_rule[1]]
+    )
+    is_part = (F.col("section") == PARTITIONS) & ~F.col("is_marker") & (F.col("col_name") != describe.SUBHEADER)
+    wanted = labelled.where(is_type | is_part).select(
+        *TABLE_KEY, "row_pos", "col_name", "data_type", is_type.alias("_type"), is_part.alias("_part")
+    )
     lists = column_lists.join(tables, list(TABLE_KEY), "left_semi")
-    part_lines = describe.column_lines(labelled, lists).where(F.col("section") == PARTITIONS)
-    partitioned = part_lines.select(*TABLE_KEY).distinct().withColumn("_part", F.lit(True))
-    t = counts.join(attrs, list(TABLE_KEY), "left").join(partitioned, list(TABLE_KEY), "left")
+    names = describe.ordinals(lists).select(*TABLE_KEY, F.col("column_name").alias("col_name"))
+    names = names.withColumn("_named", F.lit(True))
+    joined = wanted.join(names, [*TABLE_KEY, "col_name"], "left")
+    facts = joined.groupBy(*TABLE_KEY).agg(
+        F.min(F.when(F.col("_type"), F.struct("row_pos", "data_type")))["data_type"].alias("table_type"),
+        F.max(F.col("_part") & F.coalesce(F.col("_named"), F.lit(False))).alias("_partitioned"),
+    )
+    counts = column_counts(tables, column_lists)
+    t = counts.join(facts, list(TABLE_KEY), "left")
     has_cols = F.col("n_columns") > 0
     per_db = t.groupBy("owner").agg(
         F.count(F.lit(1)).alias("n_tables"),
         F.count_if(has_cols & (F.col("table_type") == "VIEW")).alias("n_views"),
         F.count_if(has_cols & (F.col("table_type") == "EXTERNAL")).alias("n_external"),
         F.count_if(~has_cols).alias("n_columnless"),
-        F.count_if(F.coalesce(F.col("_part"), F.lit(False))).alias("n_partitioned"),
+        F.count_if(F.coalesce(F.col("_partitioned"), F.lit(False))).alias("n_partitioned"),
         F.sum("n_columns").alias("n_columns"),
     )
     out = databases.select("owner").distinct().join(per_db, "owner", "left")
