@@ -159,3 +159,18 @@ def test_split_plan_with_a_text_tie_breaker(spark):
     plain = rolling.trailing_rows(df, ["func_id", "country_cd"], order, aggs, policy=None)
     assert split.count() == plain.count() == len(named)
     assert split.exceptAll(plain).count() == 0
+
+
+def test_split_plan_equals_single_window_at_larger_scale(spark, data_root):
+    df = spark.read.parquet(f"{data_root}/sf0.1/amounts.parquet").select(
+        "rec_id", "period", "func_id", "country_cd", "local_amt"
+    )
+    keys, order = ["func_id", "country_cd"], ["period", "rec_id"]
+    aggs = {"s5": (F.sum("local_amt"), 4), "n13": (F.count("local_amt"), 12)}
+    policy = HotSeriesPolicy(min_rows=5_000, bucket_span=64)
+    hot = rolling.find_hot_series(df, keys, policy)
+    assert hot is not None and hot.count() >= 1
+    split = rolling.trailing_rows(df, keys, order, aggs, policy=policy)
+    plain = rolling.trailing_rows(df, keys, order, aggs, policy=None)
+    assert split.count() == plain.count() == df.count()
+    assert split.exceptAll(plain).count() == 0
