@@ -40,7 +40,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -177,6 +177,76 @@ def trailing_rows(
     return normal.unionByName(split)
 
 
+def _ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def trailing_sum_sql(
+    spark: SparkSession,
+    view: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    out: str,
+    preceding: int = 4,
+    policy: HotSeriesPolicy | None = DEFAULT_POLICY,
+) -> DataFrame:
+    """The trailing sum written as SQL text over a table or view ``view``.
+
+    Returns the view's columns plus ``out``.  Without hot series it is one
+    windowed SELECT; with them the same segment-and-halo plan as
+    :func:`trailing_rows` is stated in SQL, the hot keys passed to ``spark.sql``
+    as a DataFrame parameter.
+    """
+    src = spark.table(view)
+    cols = ", ".join(_ident(c) for c in src.columns)
+    k = ", ".join(_ident(c) for c in keys)
+    o = ", ".join(_ident(c) for c in order)
+    n = int(preceding)
+    frame = f"ROWS BETWEEN {n} PRECEDING AND CURRENT ROW"
+    hot = find_hot_series(src, keys, policy) if policy is not None else None
+    if hot is None:
+        return spark.sql(
+            f"SELECT {cols}, SUM({_ident(value)}) OVER (PARTITION BY {k} ORDER BY {o} {frame}) AS {_ident(out)} "
+            f"FROM {view}"
+        )
+    lead = _ident(order[0])
+    integral = len(order) > 1 and isinstance(src.schema[order[1]].dataType, _INTEGRAL)
+    bucket = f"floor({_ident(order[1])} / {(policy or DEFAULT_POLICY).bucket_span})" if integral else "0"
+    seg = f"{k}, {lead}, {bucket}"
+    on = " AND ".join(f"a.{_ident(c)} <=> h.{_ident(c)}" for c in keys)
+    text = f"""
+WITH src AS (
+  SELECT a.*, coalesce(h._hot, false) AS _hot
+  FROM {view} a LEFT JOIN {{hot}} h ON {on}),
+seg AS (
+  SELECT {cols}, {lead} AS _seg_lead, {bucket} AS _seg_bucket,
+         row_number() OVER (PARTITION BY {seg} ORDER BY {o}) AS _pos,
+         count(1) OVER (PARTITION BY {seg}) AS _cnt,
+         SUM({_ident(value)}) OVER (PARTITION BY {seg} ORDER BY {o} {frame}) AS {_ident(out)}
+  FROM src WHERE _hot),
+tails AS (
+  SELECT {cols}, struct(_seg_lead, _seg_bucket) AS _own,
+         collect_set(struct(_seg_lead, _seg_bucket)) OVER (PARTITION BY {k} ORDER BY {o}
+                                                          ROWS BETWEEN 1 FOLLOWING AND {n} FOLLOWING) AS _next
+  FROM seg WHERE _pos > _cnt - {n}),
+halo AS (
+  SELECT {cols}, t._seg_lead, t._seg_bucket, false AS _real
+  FROM tails LATERAL VIEW explode(filter(_next, s -> NOT (s <=> _own))) x AS t),
+heads AS (
+  SELECT {cols}, _seg_lead, _seg_bucket, true AS _real FROM seg WHERE _pos <= {n}),
+fixed AS (
+  SELECT {cols}, _real,
+         SUM({_ident(value)}) OVER (PARTITION BY {k}, _seg_lead, _seg_bucket ORDER BY {o} {frame}) AS {_ident(out)}
+  FROM (SELECT * FROM halo UNION ALL SELECT * FROM heads))
+SELECT {cols}, SUM({_ident(value)}) OVER (PARTITION BY {k} ORDER BY {o} {frame}) AS {_ident(out)}
+FROM src WHERE NOT _hot
+UNION ALL SELECT {cols}, {_ident(out)} FROM seg WHERE _pos > {n}
+UNION ALL SELECT {cols}, {_ident(out)} FROM fixed WHERE _real
+"""
+    return spark.sql(text, hot=hot.withColumn("_hot", F.lit(True)))
+
+
 _AGGS = {"sum": F.sum, "avg": F.avg, "count": F.count}
 
 

@@ -202,45 +202,6 @@ SHARED_VIEW_SQL = "SELECT * FROM amounts"
 
 _ORDERED = "ORDER BY func_id NULLS FIRST, country_cd NULLS FIRST, period NULLS FIRST, rec_id"
 
-# The segmented plan of operators.rolling in SQL: hot series are framed per
-# (period, rec_id bucket) segment, and the first rows of each segment again with
-# the last rows before it (its halo).
-_SPLIT_SQL = """
-WITH src AS (
-  SELECT a.rec_id, a.period, a.func_id, a.country_cd, a.local_amt, coalesce(h.is_hot, false) AS hot
-  FROM {view} a LEFT JOIN {hot} h ON a.func_id <=> h.func_id AND a.country_cd <=> h.country_cd),
-seg AS (
-  SELECT rec_id, period, func_id, country_cd, local_amt, floor(rec_id / {span}) AS bucket,
-         row_number() OVER (PARTITION BY func_id, country_cd, period, floor(rec_id / {span}) ORDER BY rec_id) AS pos,
-         count(1) OVER (PARTITION BY func_id, country_cd, period, floor(rec_id / {span})) AS cnt,
-         SUM(local_amt) OVER (PARTITION BY func_id, country_cd, period, floor(rec_id / {span}) ORDER BY rec_id
-                              ROWS BETWEEN {n} PRECEDING AND CURRENT ROW) AS rolling_amt
-  FROM src WHERE hot),
-tails AS (
-  SELECT rec_id, period, func_id, country_cd, local_amt, struct(period, bucket) AS own,
-         collect_set(struct(period, bucket)) OVER (PARTITION BY func_id, country_cd ORDER BY period, rec_id
-                                                   ROWS BETWEEN 1 FOLLOWING AND {n} FOLLOWING) AS nxt
-  FROM seg WHERE pos > cnt - {n}),
-halo AS (
-  SELECT rec_id, period, func_id, country_cd, local_amt, t.period AS seg_period, t.bucket AS seg_bucket,
-         false AS is_real
-  FROM tails LATERAL VIEW explode(filter(nxt, s -> NOT (s <=> own))) x AS t),
-heads AS (
-  SELECT rec_id, period, func_id, country_cd, local_amt, period AS seg_period, bucket AS seg_bucket, true AS is_real
-  FROM seg WHERE pos <= {n}),
-fixed AS (
-  SELECT rec_id, period, func_id, country_cd, local_amt, is_real,
-         SUM(local_amt) OVER (PARTITION BY func_id, country_cd, seg_period, seg_bucket ORDER BY period, rec_id
-                              ROWS BETWEEN {n} PRECEDING AND CURRENT ROW) AS rolling_amt
-  FROM (SELECT * FROM halo UNION ALL SELECT * FROM heads))
-SELECT rec_id, period, func_id, country_cd, local_amt,
-       SUM(local_amt) OVER (PARTITION BY func_id, country_cd ORDER BY period, rec_id
-                            ROWS BETWEEN {n} PRECEDING AND CURRENT ROW) AS rolling_amt
-FROM src WHERE NOT hot
-UNION ALL SELECT rec_id, period, func_id, country_cd, local_amt, rolling_amt FROM seg WHERE pos > {n}
-UNION ALL SELECT rec_id, period, func_id, country_cd, local_amt, rolling_amt FROM fixed WHERE is_real
-"""
-
 
 def trailing_sum_in_sql(
     spark: SparkSession, data_dir: str, policy: rolling.HotSeriesPolicy | None = rolling.DEFAULT_POLICY
@@ -249,16 +210,10 @@ def trailing_sum_in_sql(
     in series order.  Hot series (see :class:`rolling.HotSeriesPolicy`) are framed
     by segments in the SQL text itself, so no task holds a whole hot series.
     """
-    name = publish_view(amounts(spark, data_dir))
-    hot = rolling.find_hot_series(spark.table(name), SERIES_KEYS, policy) if policy is not None else None
-    if hot is None:
-        return spark.sql(
-            f"SELECT rec_id, period, func_id, country_cd, local_amt, {_frame_sql('SUM(local_amt)', 'rolling_amt')} "
-            f"FROM {name} {_ORDERED}"
-        )
-    span = (policy or rolling.DEFAULT_POLICY).bucket_span
-    text = _SPLIT_SQL.replace("{view}", name).replace("{span}", str(span)).replace("{n}", "4")
-    return spark.sql(f"SELECT * FROM ({text}) {_ORDERED}", hot=hot.withColumn("is_hot", F.lit(True)))
+    name = publish_view(amounts(spark, data_dir).select(*AMOUNT_COLUMNS[:5]))
+    framed = rolling.trailing_sum_sql(spark, name, SERIES_KEYS, SERIES_ORDER, "local_amt", "rolling_amt",
+                                      policy=policy)
+    return framed.orderBy(*[F.col(c).asc_nulls_first() for c in (*SERIES_KEYS, *SERIES_ORDER)])
 
 
 TRAILING_SUM_IN_SQL_SQL = TRAILING_SUM_SQL + (
