@@ -305,16 +305,43 @@ def rolling_period_totals(
     return g.withColumn("rolling_amt", F.sum("period_amt").over(w))
 
 
-def latest_per_series(
-    framed: DataFrame, keys: Sequence[str], order: Sequence[str], carry: Sequence[str]
+def latest_trailing(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    value: str,
+    out: str,
+    preceding: int = 4,
+    policy: HotSeriesPolicy | None = DEFAULT_POLICY,
 ) -> DataFrame:
-    """One row per series describing its last row in ``order`` (NULLs first), with
-    ``n_rows``.  Pure aggregation: partial maxima per task, then a merge.
+    """The trailing sum at each series' last row, without framing every row.
+
+    Only the last ``preceding + 1`` rows of a series matter.  Per-(series, period)
+    counts (partial aggregation; at most one row per period) give the latest
+    period from which at least that many rows remain; only rows from there on are
+    framed.  ``order[0]`` is a date.  Returns keys, ``order`` columns of the last
+    row, ``out`` and ``n_rows``.
     """
-    last = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in carry])).alias("_last")
-    g = framed.groupBy(*keys).agg(last, F.count(F.lit(1)).alias("n_rows"))
-    cols = list(dict.fromkeys([*order, *carry]))
-    return g.select(*keys, *[F.col("_last")[c].alias(c) for c in cols], "n_rows")
+    keys, order = list(keys), list(order)
+    need = preceding + 1
+    pkey = F.coalesce(F.unix_date(order[0]), F.lit(-(1 << 31)))
+    counts = df.groupBy(*keys, pkey.alias("_p")).agg(F.count(F.lit(1)).alias("_c"))
+    latest_first = Window.partitionBy(*keys).orderBy(F.col("_p").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    floors = (
+        counts.withColumn("_cum", F.sum("_c").over(latest_first))
+        .groupBy(*keys)
+        .agg(
+            F.max(F.when(F.col("_cum") >= need, F.col("_p"))).alias("_floor"),
+            F.sum("_c").alias("n_rows"),
+        )
+    )
+    f = floors.select(*[F.col(k).alias(f"_f_{k}") for k in keys], "_floor", "n_rows")
+    cond = [F.col(k).eqNullSafe(F.col(f"_f_{k}")) for k in keys]
+    recent = df.join(f, cond, "inner").where(pkey >= F.coalesce(F.col("_floor"), F.lit(-(1 << 31))))
+    framed = trailing_rows(recent.select(*df.columns, "n_rows"), keys, order, {out: (F.sum(value), preceding)}, policy)
+    last = F.max(F.struct(*[F.col(c) for c in order], F.col(out), F.col("n_rows"))).alias("_last")
+    g = framed.groupBy(*keys).agg(last)
+    return g.select(*keys, *[F.col("_last")[c].alias(c) for c in (*order, out, "n_rows")])
 
 
 def series_ordered(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -143,10 +143,11 @@ FROM g
 
 def latest_trailing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current trailing five-row total of every series: rec_id, period and
-    rolling_amt of its last row, with the number of rows of the series.
+    rolling_amt of its last row, with the number of rows of the series.  Only the
+    last rows of each series are framed.
     """
-    framed = trailing_sum(spark, data_dir)
-    out = rolling.latest_per_series(framed, SERIES_KEYS, SERIES_ORDER, ["rolling_amt"])
+    df = amounts(spark, data_dir).select(*AMOUNT_COLUMNS[:5])
+    out = rolling.latest_trailing(df, SERIES_KEYS, SERIES_ORDER, "local_amt", "rolling_amt")
     return out.select("func_id", "country_cd", "rec_id", "period", "rolling_amt", "n_rows")
 
 
