@@ -78,13 +78,22 @@ def table_inventory(
 ) -> DataFrame:
     """all_tables: one row per table; six attributes from its listing, ``'NA'`` when
     missing; tables without columns get ``columnless_type`` and ``'NA'``.
+
+    One left join of the column counts with the per-table attributes; the
+    columnless rule is a CASE over the count, so each input is read once.
     """
     counts = column_counts(tables, column_lists)
     attrs = describe.table_attributes(labelled)
-    with_cols = counts.where(F.col("n_columns") > 0).join(attrs, list(TABLE_KEY), "left").select(
-        *TABLE_KEY, *[F.coalesce(F.col(c), F.lit(MISSING)).alias(c) for c in ATTRIBUTE_COLUMNS]
+    joined = counts.join(attrs, list(TABLE_KEY), "left")
+    empty = F.col("n_columns") == 0
+    fallback = [F.lit(columnless_type)] + [F.lit(MISSING)] * (len(ATTRIBUTE_COLUMNS) - 1)
+    return joined.select(
+        *TABLE_KEY,
+        *[
+            F.when(empty, fb).otherwise(F.coalesce(F.col(c), F.lit(MISSING))).alias(c)
+            for c, fb in zip(ATTRIBUTE_COLUMNS, fallback)
+        ],
     )
-    return with_cols.unionByName(columnless_fallback(counts, columnless_type))
 
 
 def column_inventory(tables: DataFrame, column_lists: DataFrame, labelled: DataFrame) -> DataFrame:
