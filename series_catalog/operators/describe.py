@@ -108,17 +108,20 @@ def column_lines(labelled: DataFrame, column_lists: DataFrame) -> DataFrame:
     ``# col_name`` sub-headers excluded) whose ``col_name`` equals an element of the
     table's names, with that element's ``column_order_id`` and the ``section``.
     Partition columns therefore give two rows.
+
+    The join is on the table key, which the labelled lines are already
+    partitioned by, and the ordinal is the name's position in the table's names
+    array, so the lines are not shuffled again.
     """
     lines = labelled.where(
         (F.col("section").isNull() | (F.col("section") == PARTITIONS))
         & ~F.col("is_marker")
         & (F.col("col_name") != SUBHEADER)
     )
-    ords = ordinals(column_lists)
-    l, o = lines.alias("l"), ords.alias("o")
-    cond = [F.col(f"l.{k}") == F.col(f"o.{k}") for k in TABLE_KEY] + [F.col("l.col_name") == F.col("o.column_name")]
-    return l.join(o, cond, "inner").select(
-        *[F.col(f"l.{c}") for c in LINE_COLUMNS], F.col("o.column_order_id"), F.col("l.section")
+    joined = lines.join(column_lists.select(*TABLE_KEY, "names"), list(TABLE_KEY), "inner")
+    position = F.array_position(F.col("names"), F.col("col_name")).cast("int")
+    return joined.withColumn("column_order_id", position).where(F.col("column_order_id") > 0).select(
+        *LINE_COLUMNS, "column_order_id", "section"
     )
 
 
