@@ -105,14 +105,10 @@ def column_inventory(tables: DataFrame, column_lists: DataFrame, labelled: DataF
     lists = column_lists.join(tables, list(TABLE_KEY), "left_semi")
     lines = describe.column_lines(labelled, lists)
     g = describe.partition_flags(lines).where(F.col("n_block") > 0)
-    return g.select(
-        *TABLE_KEY,
-        F.col("col_name").alias("column_name"),
-        "column_order_id",
-        "data_type",
-        "comment",
-        F.when(F.col("n_partition") > 0, "Y").otherwise("N").alias("partition_column_ind"),
+    g = g.withColumnRenamed("col_name", "column_name").withColumn(
+        "partition_column_ind", F.when(F.col("n_partition") > 0, "Y").otherwise("N")
     )
+    return g.select(*COLUMN_INVENTORY_COLUMNS)
 
 
 def partition_columns_report(column_inv: DataFrame, counts: DataFrame) -> DataFrame:

@@ -24,7 +24,6 @@ from series_catalog.operators import inventory
 from series_catalog.plans.catalog_dump import Staged
 from series_catalog.session import qualified, quote_ident, scratch_dir
 
-DATABASES_SCHEMA = "owner string"
 TABLES_SCHEMA = "owner string, table_name string, is_temporary boolean"
 COLUMN_LISTS_SCHEMA = "owner string, table_name string, names array<string>"
 LINES_SCHEMA = "owner string, table_name string, row_pos int, col_name string, data_type string, comment string"
