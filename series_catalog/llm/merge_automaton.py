@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import functools
 import json
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -183,7 +184,7 @@ def shared_automaton(definition: str) -> MergeAutomaton:
 def automaton_encoder(definition: str) -> EncodeMany:
     """`encode_many` by the automaton."""
     encode = shared_automaton(definition).encode
-    return lambda units: [encode(unit) for unit in units]
+    return lambda units: [struct.pack(f"<{len(ids)}I", *ids) for ids in map(encode, units)]
 
 
 def encode_documents(

@@ -9,15 +9,24 @@ from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 
-_CROWDED_SPACE = re.compile(r"\s\s|^\s|\s\Z")
+_TWO_SPACES = re.compile(r"\s\s")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 LONGEST_KEPT = 256
 
-EncodeMany = Callable[[list[str]], list[Sequence[int]]]
+#: Encodes strings; the ids of each as little-endian 32-bit integers.
+EncodeMany = Callable[[list[str]], list[bytes]]
+
+
+def units_of(text: str) -> list[str]:
+    """The text's units; all but the first have lost the space before them."""
+    if text[:1].isspace() or text[-1:].isspace() or _TWO_SPACES.search(text):
+        return _CUT.split(text)
+    return text.split(" ")
 
 
 class TextEncoder:
@@ -40,19 +49,18 @@ class TextEncoder:
                 new.append(unit)
             else:
                 self._known[unit] = code
-        for unit, ids in zip(new, self._encode_many([" " + unit for unit in new]), strict=True):
-            self._known[unit] = np.asarray(ids, "<u4").tobytes()
+        self._known.update(zip(new, self._encode_many([" " + unit for unit in new]), strict=True))
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; the empty text has none."""
-        split = [_CUT.split(text) if _CROWDED_SPACE.search(text) else text.split(" ") for text in texts]
+        split = [units_of(text) for text in texts]
         heads = self._encode_many([units.pop(0) for units in split])
         if len(self._known) > self._limit:
             self._known, self._older = {}, {k: v for k, v in self._known.items() if len(k) <= LONGEST_KEPT}
         self._learn(set().union(*split).difference(self._known))
         code = self._known.__getitem__
         return [
-            np.frombuffer(np.asarray(head, "<u4").tobytes() + b"".join(map(code, units)), "<u4")
+            np.frombuffer(head + b"".join(map(code, units)), "<u4")
             for head, units in zip(heads, split, strict=True)
         ]
 
@@ -75,17 +83,17 @@ def library_encoder(definition: str) -> EncodeMany:
     def joinable(unit: str) -> bool:
         return len(unit) > 1 and unit[0] == " " and " " not in unit[1:] and not unit[1].isspace() and not unit[-1].isspace()
 
-    def encode_many(units: list[str]) -> list[Sequence[int]]:
-        out: list[Sequence[int]] = [()] * len(units)
+    def encode_many(units: list[str]) -> list[bytes]:
+        out = [b""] * len(units)
         plain = [i for i, unit in enumerate(units) if joinable(unit)]
-        joined = ["".join(units[i] for i in plain[at : at + 200]) for at in range(0, len(plain), 200)]
-        encoded = tokenizer.encode_batch_fast(joined, add_special_tokens=False)
-        ids = np.concatenate([np.zeros(0, np.int64), *(np.array(x.ids, np.int64) for x in encoded)])
-        for i, part in zip(plain, np.split(ids, np.flatnonzero(begins_unit[ids])[1:]) if plain else (), strict=True):
-            out[i] = part
+        joined = ["".join([units[i] for i in plain[at : at + 200]]) for at in range(0, len(plain), 200)]
+        ids = np.fromiter(chain.from_iterable(x.ids for x in tokenizer.encode_batch_fast(joined, add_special_tokens=False)), "<u4")
+        data, starts = ids.tobytes(), (4 * np.flatnonzero(begins_unit[ids])).tolist()
+        for i, start, stop in zip(plain, starts, [*starts[1:], len(data)] if plain else (), strict=True):
+            out[i] = data[start:stop]
         other = [i for i, unit in enumerate(units) if unit and not joinable(unit)]
         for i, x in zip(other, tokenizer.encode_batch_fast([units[i] for i in other], add_special_tokens=False), strict=True):
-            out[i] = x.ids
+            out[i] = np.array(x.ids, "<u4").tobytes()
         return out
 
     return encode_many

@@ -87,7 +87,7 @@ def _pack(texts: Texts, units: Units, docs: np.ndarray, width: int, buckets: int
     known[order] = ~leader & (earlier_in_document | (docs[owner[order]] > docs[owner[leads]]))
     bucket = (mix(minima[begins]) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    compress = zstandard.ZstdCompressor(level=1).compress
+    compress = zstandard.ZstdCompressor(level=3).compress
     cuts = np.flatnonzero(np.diff(bucket[order])) + 1
     for runs in np.split(order, cuts):
         repeated, runs_left = runs[known[runs]], runs[~known[runs]]
