@@ -1,8 +1,8 @@
 """Token ids of whole texts, encoding recurring units of text once.
 
-Byte-level tokenizers never join a word to the space after it, so a text may be
-cut before any single space that stands between two other characters: the ids
-of the units, put together, are the ids of the text.
+Byte-level tokenizers never join a word to the white space after it, so a text may be
+cut before any single space or line feed that stands between two other characters: the
+ids of the units, put together, are the ids of the text.
 """
 
 from __future__ import annotations
@@ -23,10 +23,15 @@ EncodeMany = Callable[[list[str]], list[bytes]]
 
 
 def units_of(text: str) -> list[str]:
-    """The text's units; all but the first have lost the space before them."""
+    """The text's units; all but the first begin with a line feed or have lost the space before them."""
     if text[:1].isspace() or text[-1:].isspace() or _TWO_SPACES.search(text):
         return _CUT.split(text)
-    return text.split(" ")
+    return text.replace("\n", " \n").split(" ")
+
+
+def spelled(unit: str) -> str:
+    """A later unit with the space that it has lost."""
+    return unit if unit[:1] == "\n" else " " + unit
 
 
 class TextEncoder:
@@ -36,7 +41,7 @@ class TextEncoder:
     remembered: when the newer half is full, the older half is forgotten.
     """
 
-    def __init__(self, encode_many: EncodeMany, limit: int = 600_000):
+    def __init__(self, encode_many: EncodeMany, limit: int = 800_000):
         self._encode_many, self._limit = encode_many, limit
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
@@ -49,7 +54,7 @@ class TextEncoder:
                 new.append(unit)
             else:
                 self._known[unit] = code
-        self._known.update(zip(new, self._encode_many([" " + unit for unit in new]), strict=True))
+        self._known.update(zip(new, self._encode_many(list(map(spelled, new))), strict=True))
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; the empty text has none."""
@@ -69,7 +74,7 @@ def library_encoder(definition: str) -> EncodeMany:
     """`encode_many` by the tokenizers library, for a byte-level vocabulary in its JSON format.
 
     Units are joined for the call, as the library spends as long on starting a text as on
-    encoding a word; the ids are cut again where a token begins with a space.
+    encoding a word; the ids are cut again where a token begins with a space or line feed.
     """
     from tokenizers import Tokenizer
 
@@ -78,10 +83,10 @@ def library_encoder(definition: str) -> EncodeMany:
     tokenizer.no_padding()
     vocabulary = tokenizer.get_vocab()
     begins_unit = np.zeros(max(vocabulary.values()) + 1, bool)
-    begins_unit[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+    begins_unit[[i for token, i in vocabulary.items() if token[0] in "ĠĊ"]] = True
 
     def joinable(unit: str) -> bool:
-        return len(unit) > 1 and unit[0] == " " and " " not in unit[1:] and not unit[1].isspace() and not unit[-1].isspace()
+        return unit[:1] in (" ", "\n") and len(unit.split()) == 1 and len(unit) == 1 + len(unit.split()[0])
 
     def encode_many(units: list[str]) -> list[bytes]:
         out = [b""] * len(units)
