@@ -11,9 +11,10 @@ from series_catalog.session import freeze
 def components(links: DataFrame) -> DataFrame:
     """For every node of `links` (columns a and b, long) the smallest node it is connected with: node, component.
 
-    Each round points every node to its smallest neighbour and contracts the links along these
-    pointers.  Links within a contracted node disappear, so the number of rounds grows with the
-    logarithm of the nodes; every step is an aggregate or an equality join.
+    Each round points every node to its smallest neighbour, follows these pointers for up to four
+    steps and contracts the links along them.  Even a chain shrinks to a quarter in a round, so the
+    number of rounds grows with the logarithm of the nodes; every step is an aggregate or an
+    equality join.
     """
     links = freeze(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct())
     nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
@@ -21,6 +22,9 @@ def components(links: DataFrame) -> DataFrame:
     while not links.isEmpty():
         ends = links.unionAll(links.select("b", "a"))
         smallest = ends.groupBy(F.col("a").alias("from")).agg(F.min("b").alias("near")).select("from", F.least("from", "near").alias("to"))
+        for _ in range(2):
+            onward = smallest.select(F.col("from").alias("to"), F.col("to").alias("next"))
+            smallest = smallest.join(onward, "to").select("from", F.col("next").alias("to"))
         smallest = freeze(smallest)
         found = freeze(
             found.join(smallest, F.col("component") == F.col("from"), "left").select("node", F.coalesce("to", "component").alias("component"))
