@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from series_catalog.functions.periods import month_index
+from series_catalog.session import freeze
 
 
 def series_profile(df: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
@@ -15,65 +16,37 @@ def series_profile(df: DataFrame, keys: Sequence[str], period: str) -> DataFrame
     last_period, n_tied_rows and n_gap_periods.
 
     A gap period is a distinct period whose calendar month is more than one month
-    after the previous distinct period of the series.  Row counts come from one
-    aggregate with partial counts; gaps come from the distinct (series, period)
-    table, whose size per series is bounded by the calendar.
+    after the previous distinct period of the series.  Rows are counted once, per
+    (series, period) with partial counts; that table, whose size per series is
+    bounded by the calendar, gives everything else.
     """
     keys = list(keys)
-    sizes = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col(period).isNull()).alias("n_null_period"),
+    counts = df.groupBy(*keys, period).agg(F.count(F.lit(1)).alias("_n"))
+    step = month_index(period) - F.lag(month_index(period)).over(Window.partitionBy(*keys).orderBy(period))
+    sizes = counts.withColumn("_gap", F.coalesce(step > 1, F.lit(False))).groupBy(*keys).agg(
+        F.sum("_n").alias("n_rows"),
+        F.sum(F.when(F.col(period).isNull(), F.col("_n")).otherwise(0)).alias("n_null_period"),
+        F.count(period).alias("n_periods"),
         F.min(period).alias("first_period"),
         F.max(period).alias("last_period"),
-    )
-    periods = df.where(F.col(period).isNotNull()).select(*keys, period).distinct()
-    w = Window.partitionBy(*keys).orderBy(period)
-    step = month_index(period) - F.lag(month_index(period)).over(w)
-    gaps = periods.withColumn("_gap", F.coalesce(step > 1, F.lit(False))).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_periods"), F.count_if("_gap").alias("n_gap_periods")
-    )
-    s, g = sizes.alias("s"), gaps.alias("g")
-    cond = [F.col(f"s.{k}").eqNullSafe(F.col(f"g.{k}")) for k in keys]
-    out = s.join(g, cond, "left").select(
-        *[F.col(f"s.{k}") for k in keys],
-        "s.n_rows",
-        "s.n_null_period",
-        F.coalesce(F.col("g.n_periods"), F.lit(0)).alias("n_periods"),
-        "s.first_period",
-        "s.last_period",
-        F.coalesce(F.col("g.n_gap_periods"), F.lit(0)).alias("n_gap_periods"),
+        F.count_if("_gap").alias("n_gap_periods"),
     )
     tied = F.col("n_rows") - F.col("n_null_period") - F.col("n_periods")
-    return out.select(
+    return sizes.select(
         *keys, "n_rows", "n_null_period", "n_periods", "first_period", "last_period",
         tied.alias("n_tied_rows"), "n_gap_periods",
     )
 
 
-def hot_series_shares(
-    df: DataFrame,
-    keys: Sequence[str],
-    min_share: float = 0.01,
-    sample_rows: int = 20_000_000,
-    seed: int = 7,
-) -> DataFrame:
-    """Series holding at least about ``min_share`` of all rows, with their share.
+def hot_series_shares(df: DataFrame, keys: Sequence[str], min_share: float = 0.01) -> DataFrame:
+    """Series holding at least ``min_share`` of all rows, with their exact share.
 
-    Shares are estimated from a Bernoulli sample of about ``sample_rows`` rows:
-    for a series near a 1 % share that keeps the relative standard error near
-    0.2 %, and smaller tables are counted whole.  A series is reported when its
-    estimate reaches ``min_share``; the sampling error is far below the 5 %
-    margin either side of that line.  Counting is an aggregate with map-side
-    partial counts.
+    Rows are counted per series in one pass with map-side partial counts; the total is
+    the sum of those counts.
     """
-    total = df.count()
-    if total == 0:
-        return df.sparkSession.createDataFrame([], df.select(*keys).schema.add("share", "double"))
-    fraction = min(1.0, sample_rows / total)
-    sample = df if fraction >= 1.0 else df.sample(withReplacement=False, fraction=fraction, seed=seed)
-    size = total if fraction >= 1.0 else sample.count()
-    counts = sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    share = F.col("_n") / F.lit(float(size))
+    counts = freeze(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")))
+    total = counts.agg(F.sum("_n")).first()[0] or 1
+    share = F.col("_n") / F.lit(float(total))
     return counts.where(share >= min_share).select(*keys, share.alias("share"))
 
 
@@ -81,7 +54,7 @@ def series_quality(
     df: DataFrame, keys: Sequence[str], period: str, value: str, loaded_at: str, late_days: int = 30
 ) -> DataFrame:
     """Delivery quality of every series: n_rows, n_null_amount, n_redelivered
-    (rows repeating an earlier row's period and amount), n_extra_amounts (distinct
+    (rows repeating an earlier row's period and amount; missing amounts repeat nothing), n_extra_amounts (distinct
     amounts delivered for one period beyond the first: tied points or
     restatements, which the rows alone do not tell apart) and n_late (rows loaded
     more than ``late_days`` days after their period).
@@ -96,7 +69,7 @@ def series_quality(
     )
     periods = copies.groupBy(*keys, period).agg(
         F.sum("_n").alias("_n"),
-        F.sum(F.col("_n") - 1).alias("_copies"),
+        F.sum(F.when(F.col(value).isNotNull(), F.col("_n") - 1).otherwise(0)).alias("_copies"),
         F.count(value).alias("_amounts"),
         F.sum(F.when(F.col(value).isNull(), F.col("_n")).otherwise(0)).alias("_null"),
         F.sum("_late").alias("_late"),

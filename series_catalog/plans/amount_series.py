@@ -329,12 +329,12 @@ INCREMENTAL_TRAILING_SUM_SQL = TRAILING_SUM_SQL
 
 def first_deliveries(df: DataFrame) -> DataFrame:
     """Rows with re-delivered copies removed: among rows equal in period, series
-    keys and amount (NULLs equal), the earliest loaded one (then lowest rec_id)
-    stays.  Groups are keyed by period as well, so no group is a whole series.
+    keys and amount, the earliest loaded one (then lowest rec_id) stays.  A missing
+    amount tells nothing about being a copy, so those rows all stay.  Groups are keyed by period as well, so no group is a whole series.
     """
     copy = ["func_id", "country_cd", "period", "local_amt"]
     first = F.row_number().over(Window.partitionBy(*copy).orderBy("loaded_at", "rec_id"))
-    return df.withColumn("_copy", first).where(F.col("_copy") == 1).drop("_copy")
+    return df.withColumn("_copy", first).where((F.col("_copy") == 1) | F.col("local_amt").isNull()).drop("_copy")
 
 
 def trailing_sum_first_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,7 +346,8 @@ def trailing_sum_first_deliveries(spark: SparkSession, data_dir: str) -> DataFra
 TRAILING_SUM_FIRST_DELIVERIES_SQL = f"""
 WITH f AS (
   SELECT * FROM amounts
-  QUALIFY row_number() OVER (PARTITION BY func_id, country_cd, period, local_amt ORDER BY loaded_at, rec_id) = 1)
+  QUALIFY row_number() OVER (PARTITION BY func_id, country_cd, period, local_amt ORDER BY loaded_at, rec_id) = 1
+          OR local_amt IS NULL)
 SELECT rec_id, period, func_id, country_cd, local_amt,
        {_frame_sql("SUM(local_amt)", "rolling_amt")}
 FROM f
@@ -365,7 +366,7 @@ WITH g1 AS (
          count(*) FILTER (WHERE date_diff('day', period, CAST(loaded_at AS DATE)) > 30) AS late
   FROM amounts GROUP BY func_id, country_cd, period, local_amt),
 g2 AS (
-  SELECT func_id, country_cd, period, sum(n) AS n, sum(n - 1) AS copies, count(local_amt) AS amounts,
+  SELECT func_id, country_cd, period, sum(n) AS n, sum(CASE WHEN local_amt IS NULL THEN 0 ELSE n - 1 END) AS copies, count(local_amt) AS amounts,
          sum(CASE WHEN local_amt IS NULL THEN n ELSE 0 END) AS null_amt, sum(late) AS late
   FROM g1 GROUP BY func_id, country_cd, period)
 SELECT func_id, country_cd, CAST(sum(n) AS BIGINT) AS n_rows, CAST(sum(null_amt) AS BIGINT) AS n_null_amount,

@@ -46,7 +46,7 @@ def test_ordered_results(spark, sf001, job, sql):
     assert_same_rows(actual, expected, ordered=True)
 
 
-def test_hot_series_shares_are_exact_below_sample_size(spark, sf001):
+def test_hot_series_shares_are_exact(spark, sf001):
     actual = A.hot_series(spark, sf001).toPandas()
     expected = duckdb_frame(
         """SELECT func_id, country_cd, COUNT(*) / (SELECT COUNT(*) FROM amounts) AS share

@@ -85,11 +85,11 @@ def test_typed_csv_reader_on_a_three_day_sample(spark):
     # Made-up sample: one series on three days.
     root = scratch_dir(spark, "sample").removeprefix("file:")
     os.makedirs(root)
-    with open(f"{root}/t21_series.csv", "w") as f:
-        f.write("YM;FUNC_ID;COUNTRY_CD;LOCAL_AMT\n20170101;1;1000;6888\n20170102;1;1000;6513\n20170103;1;1000;7815")
+    with open(f"{root}/series.csv", "w") as f:
+        f.write("YM;FUNC_ID;COUNTRY_CD;LOCAL_AMT\n20240229;4;276;10.5\n20240301;4;276;-3\n20240304;4;276;2.25")
     df = read_typed_csv(spark, root)
     out = rolling.rolling_rows(df, ["FUNC_ID", "COUNTRY_CD"], ["YearMonth"], "LOCAL_AMT", "t21_rows_amt")
-    assert [r.t21_rows_amt for r in out.orderBy("YearMonth").collect()] == [6888.0, 13401.0, 21216.0]
+    assert [r.t21_rows_amt for r in out.orderBy("YearMonth").collect()] == [10.5, 7.5, 9.75]
     assert df.where(F.col("YearMonth").isNull()).count() == 0
 
 
