@@ -54,6 +54,16 @@ class ShingleSets(NamedTuple):
         return self.values[self.first[i] : self.first[i + 1]]
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Shingles in their order, as compressed differences."""
+    return zstandard.ZstdCompressor(level=1).compress(np.diff(values, prepend=np.uint64(0)).tobytes())
+
+
+def unpacked(data: pa.BinaryScalar) -> np.ndarray:
+    """The shingles of a packed column's value."""
+    return np.cumsum(np.frombuffer(zstandard.ZstdDecompressor().decompress(data.as_buffer()), "<u8"), dtype=np.uint64)
+
+
 def shingle_sets(texts: Texts, width: int) -> ShingleSets:
     """A shingle is a 52-bit number: 63 less its length in steps of two bytes, then 46 bits of hash."""
     found = words(texts)
@@ -116,7 +126,7 @@ def sign_documents(docs: DataFrame, rule: Rule) -> DataFrame:
                 level = max(1, min(MOST_LEVELS, ((size - needed) // 16).bit_length() + 1, needed))
                 prefix = own[: prefix_length(size, level, rule.percent)]
                 tail = max(0, len(prefix) - (size - some))
-                rows.append((level, tail, prefix.tobytes(), own.tobytes() if tail else None))
+                rows.append((level, tail, packed(prefix), packed(sets.of(i)) if tail else None))
             spread = mix(sets.values)
             total, mark = (np.append(np.uint64(0), np.cumsum(x)) for x in (spread, mix(spread ^ np.uint64(0x5555))))
             level, tail, prefix, whole = (list(x) for x in zip(*rows, strict=True))
@@ -138,7 +148,7 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def check(batch: pa.RecordBatch) -> Iterator[dict]:
         keep = []
         for one, other in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-            x, y = (np.frombuffer(part.as_buffer(), "<u8") for part in (one, other))
+            x, y = unpacked(one), unpacked(other)
             common = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
             keep.append(100 * common >= percent * (len(x) + len(y) - common))
         both = batch.filter(pa.array(keep, pa.bool_()))
@@ -151,7 +161,7 @@ def _crowd_leads(signed: DataFrame) -> DataFrame:
     """Pairs of each document in a crowd with the first document of the crowd that it shares most with."""
 
     def tails(batch: pa.RecordBatch) -> Iterator[dict]:
-        parts = [np.frombuffer(x.as_buffer(), "<i8")[-n:] for x, n in zip(batch.column("prefix"), batch.column("n_crowded").to_pylist(), strict=True)]
+        parts = [unpacked(x)[-n:].astype(np.int64) for x, n in zip(batch.column("prefix"), batch.column("n_crowded").to_pylist(), strict=True)]
         yield {
             "shingle": np.concatenate([np.zeros(0, np.int64), *parts]),
             "b": np.repeat(batch.column("doc_id").to_numpy(), [len(x) for x in parts]),
@@ -225,7 +235,7 @@ def candidate_pairs(signed: DataFrame, percent: int) -> DataFrame:
     columns = {"doc": "<i8", "part": "<i8", "size": "<i8", "at": "<i8", "level": "<i8"}
 
     def deal(batch: pa.RecordBatch) -> Iterator[dict]:
-        parts = [np.frombuffer(x.as_buffer(), "<u8") for x in batch.column("prefix")]
+        parts = [unpacked(x) for x in batch.column("prefix")]
         counts = np.array([len(x) for x in parts], np.int64)
         shingle = np.concatenate([np.zeros(0, np.uint64), *parts])
         owner = np.repeat(np.arange(len(parts)), counts)
@@ -288,7 +298,7 @@ def similar_documents(docs: DataFrame, rule: Rule) -> DataFrame:
     def sets(batch: pa.RecordBatch) -> Iterator[dict]:
         for texts in slices(batch.column("text")):
             own = shingle_sets(texts, rule.width)
-            yield {"doc_id": batch.column("doc_id").slice(texts.rows.start, len(texts.rows)), "shingles": [own.of(i).tobytes() for i in range(len(texts.rows))]}
+            yield {"doc_id": batch.column("doc_id").slice(texts.rows.start, len(texts.rows)), "shingles": [packed(own.of(i)) for i in range(len(texts.rows))]}
 
     whole = map_batches(plain.join(wanted, "doc_id", "left_semi"), sets, "doc_id long, shingles binary")
     found = components(links.unionAll(linked(pairs, whole, rule.percent)))

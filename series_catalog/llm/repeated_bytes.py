@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from series_catalog.llm.text_arrays import SpanHasher, Texts, map_batches, slices
-from series_catalog.llm.window_runs import Runs, Units, flagged_spans, merged, repeated_spans, with_spans
+from series_catalog.llm.window_runs import Runs, Units, batches_of, flagged_spans, merged, repeated_spans, with_spans
 
 MATCH_BYTES = 100
 GRAM_BYTES = 16
@@ -62,19 +62,14 @@ def _byte_units(texts: Texts) -> Units:
 
 
 def _earlier_matches(runs: Runs) -> Iterator[np.ndarray]:
-    family, offsets = SuffixFamily(), runs.texts.offsets
-    begin = 0
-    while begin < len(runs.docs):
-        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + BATCH_SUFFIXES, "right")) - 1)
-        low = offsets[begin]
-        texts = Texts(range(begin, end), runs.texts.data[low : offsets[end]], offsets[begin : end + 1] - low)
-        counts = np.diff(texts.offsets) - MATCH_BYTES + 1
-        owner = np.repeat(np.arange(end - begin), counts)
+    family = SuffixFamily()
+    for _, batch in batches_of(runs, BATCH_SUFFIXES):
+        counts = np.diff(batch.texts.offsets) - MATCH_BYTES + 1
+        owner = np.repeat(np.arange(len(counts)), counts)
         offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
-        starts = texts.offsets[owner] + offset
-        matches = family.add(SpanHasher(texts)(starts, starts + MATCH_BYTES))
-        yield flagged_spans(matches, owner, offset, Runs(runs.docs[begin:end], runs.at[begin:end], texts), MATCH_BYTES)
-        begin = end
+        starts = batch.texts.offsets[owner] + offset
+        matches = family.add(SpanHasher(batch.texts)(starts, starts + MATCH_BYTES))
+        yield flagged_spans(matches, owner, offset, batch, MATCH_BYTES)
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from series_catalog.llm.text_arrays import SpanHasher, Texts, map_batches, sequence_hashes, slices, words
-from series_catalog.llm.window_runs import Runs, Units, flagged_spans, merged, repeated_spans, with_spans
+from series_catalog.llm.window_runs import Runs, Units, batches_of, flagged_spans, merged, repeated_spans, with_spans
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 3
@@ -24,13 +24,16 @@ def _word_units(texts: Texts) -> Units:
 
 def _windows_of_earlier_documents(runs: Runs) -> Iterator[np.ndarray]:
     """Sort all windows of a bucket; a window repeats if an equal one lies in a document before its own."""
-    found = words(runs.texts)
-    windows = sequence_hashes(SpanHasher(runs.texts)(found.starts, found.ends), WINDOW_WORDS)
-    if not len(windows):
+    parts = []
+    for begin, batch in batches_of(runs):
+        found = words(batch.texts)
+        hashes = sequence_hashes(SpanHasher(batch.texts)(found.starts, found.ends), WINDOW_WORDS)
+        run = found.owner()[: len(hashes)]
+        inside = np.arange(len(hashes)) + WINDOW_WORDS <= found.first[run + 1]
+        parts.append((hashes[inside], begin + run[inside], (np.arange(len(hashes)) - found.first[run])[inside]))
+    if not parts:
         return
-    owner = found.owner()[: len(windows)]
-    inside = np.arange(len(windows)) + WINDOW_WORDS <= found.first[owner + 1]
-    windows, owner, offset = windows[inside], owner[inside], (np.arange(len(inside)) - found.first[owner])[inside]
+    windows, owner, offset = (np.concatenate(x) for x in zip(*parts, strict=True))
     order = np.argsort(windows)
     groups = np.flatnonzero(np.append(True, np.diff(windows[order]) != 0))
     first = np.repeat(np.minimum.reduceat(order, groups), np.diff(np.append(groups, len(order))))

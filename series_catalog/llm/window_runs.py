@@ -115,7 +115,20 @@ def _unpack(packed: list[bytes]) -> Runs:
     sizes = sizes.astype(np.int64)
     starts = np.cumsum(sizes) - sizes
     offsets = np.append(0, np.cumsum(sizes[order]))
-    return Runs(docs[order], at[order].astype(np.int64), Texts(range(len(order)), _gather(data, starts[order], sizes[order]), offsets))
+    view = memoryview(data)
+    texts = b"".join([view[a : a + n] for a, n in zip(starts[order].tolist(), sizes[order].tolist(), strict=True)])
+    return Runs(docs[order], at[order].astype(np.int64), Texts(range(len(order)), np.frombuffer(texts, np.uint8), offsets))
+
+
+def batches_of(runs: Runs, limit: int = 1 << 20) -> Iterator[tuple[int, Runs]]:
+    """The runs in parts of about `limit` bytes, each with the number of its first run."""
+    offsets, begin = runs.texts.offsets, 0
+    while begin < len(runs.docs):
+        end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + limit, "right")) - 1)
+        low = offsets[begin]
+        texts = Texts(range(begin, end), runs.texts.data[low : offsets[end]], offsets[begin : end + 1] - low)
+        yield begin, Runs(runs.docs[begin:end], runs.at[begin:end], texts)
+        begin = end
 
 
 def flagged_spans(flags: np.ndarray, owner: np.ndarray, offset: np.ndarray, runs: Runs, width: int) -> np.ndarray:
