@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 from series_catalog.llm.text_arrays import map_batches, slices
 from series_catalog.llm.token_ids import EncodeMany, shared_encoder
 
-MOST_ARCS = 2_000_000
+MOST_ARCS = 300_000
 _WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
@@ -84,7 +84,7 @@ class MergeAutomaton:
             self._gadgets.setdefault(ids[left + right], (rank, ids[left], ids[right]))
         if len(self._gadgets) + len(letters) != len(ids):
             raise ValueError("every token longer than a byte needs a merge")
-        self._arcs: dict[tuple[int, int], bool] = {}
+        self._arcs: dict[int, bool] = {}
         self._sizes = {i: len(token) for token, i in ids.items()}
         self._shorter = {}  # by token: the longest token that it starts with
         for token, i in ids.items():
@@ -117,11 +117,12 @@ class MergeAutomaton:
                 right, right_end = head, born_right
 
     def _follows(self, left: int, right: int) -> bool:
-        fits = self._arcs.get((left, right))
+        key = left << 32 | right
+        fits = self._arcs.get(key)
         if fits is None:
             if len(self._arcs) > MOST_ARCS:
                 self._arcs.clear()
-            fits = self._arcs[left, right] = self._arc(left, right)
+            fits = self._arcs[key] = self._arc(left, right)
         return fits
 
     def _longest_at(self, word: bytes, begin: int) -> int:

@@ -41,7 +41,7 @@ class TextEncoder:
     remembered: when the newer half is full, the older half is forgotten.
     """
 
-    def __init__(self, encode_many: EncodeMany, limit: int = 500_000):
+    def __init__(self, encode_many: EncodeMany, limit: int = 350_000):
         self._encode_many, self._limit = encode_many, limit
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
