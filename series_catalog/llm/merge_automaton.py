@@ -116,6 +116,10 @@ class MergeAutomaton:
             else:
                 right, right_end = head, born_right
 
+    def forget(self) -> None:
+        """Give back the memory of all arcs; they are worked out again when needed."""
+        self._arcs.clear()
+
     def _follows(self, left: int, right: int) -> bool:
         key = left << 32 | right
         fits = self._arcs.get(key)
@@ -189,12 +193,13 @@ def automaton_encoder(definition: str) -> EncodeMany:
 
 
 def encode_documents(
-    docs: DataFrame, definition: str, describe: Callable[[MergeAutomaton, np.ndarray], tuple], columns: str
+    docs: DataFrame, definition: str, describe: Callable[[MergeAutomaton, np.ndarray], tuple], columns: str, keep_units: bool = True
 ) -> DataFrame:
     """Encode every text; per document doc_id, n_tokens and the `columns` (a DDL list) that `describe` makes of its ids.
 
     `docs` has doc_id (long) and text; other columns are ignored.  A null or empty text has no
-    ids.  Rows that share a doc_id are encoded each for itself.
+    ids.  Rows that share a doc_id are encoded each for itself.  Workers remember the units of text they
+    have encoded; without `keep_units` only within a batch, which leaves memory to the jobs that follow.
     """
     names = [field.name for field in StructType.fromDDL(columns)]
 
@@ -208,6 +213,9 @@ def encode_documents(
                 "n_tokens": [len(ids) for ids in found],
                 **{name: [row[k] for row in made] for k, name in enumerate(names)},
             }
+        if not keep_units:
+            encoder.forget()
+            automaton.forget()
 
     plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return map_batches(plain, encode, f"doc_id long, n_tokens long, {columns}")

@@ -25,7 +25,7 @@ from series_catalog.llm.window_runs import Runs, Units, batches_of, flagged_span
 
 MATCH_BYTES = 100
 GRAM_BYTES = 16
-BATCH_SUFFIXES = 1 << 20
+BATCH_SUFFIXES = 1 << 19
 
 
 class SuffixFamily:
@@ -49,7 +49,8 @@ class SuffixFamily:
         matches[first[~known]] = False
         new = keys[~known]
         while self._levels and len(self._levels[-1]) <= 2 * len(new):
-            new = np.sort(np.concatenate([self._levels.pop(), new]), kind="stable")
+            new = np.concatenate([self._levels.pop(), new])
+            new.sort(kind="stable")
         if len(new):
             self._levels.append(new)
         return matches

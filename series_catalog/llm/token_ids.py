@@ -56,6 +56,10 @@ class TextEncoder:
                 self._known[unit] = code
         self._known.update(zip(new, self._encode_many(list(map(spelled, new))), strict=True))
 
+    def forget(self) -> None:
+        """Give back the memory of all units."""
+        self._known, self._older = {}, {}
+
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; the empty text has none."""
         split = [units_of(text) for text in texts]

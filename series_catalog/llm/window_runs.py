@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from series_catalog.llm.text_arrays import SpanHasher, Texts, map_batches, mix, slices
 
 SLICE_BYTES = 1 << 21
-BUCKET_TEXT = 10 << 20
+BUCKET_TEXT = 8 << 20
 NO_ID = -(1 << 63)
 
 
@@ -145,7 +145,7 @@ def repeated_spans(
 ) -> DataFrame:
     """Doc_id, start and stop (in units) of the stretches of each document that repeat earlier windows.
 
-    `find` yields these for the packed strings of one bucket, which hold about ten MB of the corpus's
+    `find` yields these for the packed strings of one bucket, which hold about eight MB of the corpus's
     text.  With `earlier_in_document` a window also repeats an equal one further up in its own document.
     A null doc_id counts as smaller than all others.
     """
