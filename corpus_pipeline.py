@@ -47,7 +47,9 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Doc_id, number of tokens and token ids of every document."""
-    return merge_automaton.encode_documents(docs, tokenizer_definition(), lambda automaton, ids: (ids.tolist(),), "token_ids array<int>")
+    return merge_automaton.encode_documents(
+        docs, tokenizer_definition(), lambda automaton, ids: (ids.tolist(),), "token_ids array<int>", keep_units=False
+    )
 
 
 STAGES = [
