@@ -13,10 +13,9 @@ Row frames
     *hot*; they are found first (one aggregate; there are at most
     ``rows / min_rows`` of them, a size-checked broadcast) and computed differently:
 
-    1. each hot series is cut into segments that are contiguous in the series
-       order -- one per period, further cut into buckets of the unique row id
-       when that id follows the period in the order, so a segment never holds
-       more than ``bucket_span`` rows;
+    1. hot rows are range-partitioned by series and full order into even segments
+       of about ``segment_rows`` rows, and frozen with their segment's number;
+       NULL periods, busy days and text tie-breakers are cut like anything else;
     2. every segment computes its frames locally; all rows past the first ``n``
        of a segment are already exact;
     3. the last ``n`` rows of each segment (its *tail*) are the only context later
@@ -42,7 +41,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from series_catalog.session import freeze
 
@@ -57,19 +55,19 @@ class HotSeriesPolicy:
     should sort.  There are at most ``total_rows / min_rows`` hot series; their
     keys are materialised in the checkpoint folder and broadcast when that list
     stays under ``broadcast_keys`` entries, otherwise joined without a hint (AQE
-    then splits the skewed join partitions).  ``bucket_span`` bounds the rows of
-    one segment of a hot series.
+    then splits the skewed join partitions).  ``segment_rows`` is the average size
+    of one segment of the hot series.
     """
 
     min_rows: int = 2_000_000
-    bucket_span: int = 1 << 20
+    segment_rows: int = 1 << 20
     broadcast_keys: int = 2_000_000
 
 
 DEFAULT_POLICY = HotSeriesPolicy()
 
-_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 _HOT = "_hot_series"
+_SEGMENT = "_segment"
 
 
 def find_hot_series(
@@ -104,15 +102,13 @@ def _with_frames(df: DataFrame, partition: Sequence[str], order: Sequence[str],
     return df.withColumns({name: agg.over(w.rowsBetween(-p, 0)) for name, (agg, p) in aggs.items()})
 
 
-def _segments(df: DataFrame, order: Sequence[str], policy: HotSeriesPolicy) -> dict[str, Column]:
-    """Segment columns that are monotone in the series order: the leading order
-    column, refined by buckets of the second one when it is an integer (for a
-    unique row id that bounds a segment by ``bucket_span`` rows).
+def in_segments(df: DataFrame, keys: Sequence[str], order: Sequence[str], policy: HotSeriesPolicy) -> DataFrame:
+    """``df`` with ``_segment``, which numbers even shares of its rows in the order of
+    ``keys`` and ``order``.  Frozen, so that all later steps see the same cuts.
     """
-    seg = {"_seg_lead": F.col(order[0])}
-    if len(order) > 1 and isinstance(df.schema[order[1]].dataType, _INTEGRAL):
-        seg["_seg_bucket"] = F.floor(F.col(order[1]) / F.lit(policy.bucket_span))
-    return seg
+    segments = max(1, -(-df.count() // policy.segment_rows))
+    ranged = df.repartitionByRange(segments, *[F.col(c).asc_nulls_first() for c in [*keys, *order]])
+    return freeze(ranged.withColumn(_SEGMENT, F.spark_partition_id()))
 
 
 def _split_frames(
@@ -121,31 +117,26 @@ def _split_frames(
     """Frames of hot series computed per segment plus a halo (see module notes)."""
     base = list(df.columns)
     reach = max(p for _, p in aggs.values())
-    segs = _segments(df, order, policy)
-    seg_names = list(segs)
-    part = [*keys, *seg_names]
+    part = [*keys, _SEGMENT]
 
-    x = df.withColumns(segs)
     w_seg = Window.partitionBy(*part).orderBy(*order)
-    x = x.withColumn("_pos", F.row_number().over(w_seg)).withColumn(
-        "_cnt", F.count(F.lit(1)).over(Window.partitionBy(*part))
+    x = (
+        in_segments(df, keys, order, policy)
+        .withColumn("_pos", F.row_number().over(w_seg))
+        .withColumn("_cnt", F.count(F.lit(1)).over(Window.partitionBy(*part)))
     )
 
     local = _with_frames(x, part, order, aggs)
     body = local.where(F.col("_pos") > reach).select(*base, *aggs)
 
-    seg_struct = F.struct(*[F.col(c) for c in seg_names])
     w_tail = Window.partitionBy(*keys).orderBy(*order).rowsBetween(1, reach)
-    tails = (
-        x.where(F.col("_pos") > F.col("_cnt") - reach)
-        .withColumn("_own", seg_struct)
-        .withColumn("_next", F.collect_set(seg_struct).over(w_tail))
-    )
+    tails = x.where(F.col("_pos") > F.col("_cnt") - reach).withColumn("_next", F.collect_set(_SEGMENT).over(w_tail))
     halo = tails.select(
         *base,
-        F.explode(F.filter("_next", lambda s: ~s.eqNullSafe(F.col("_own")))).alias("_target"),
-    ).select(*base, *[F.col("_target")[c].alias(c) for c in seg_names], F.lit(False).alias("_real"))
-    heads = x.where(F.col("_pos") <= reach).select(*base, *seg_names, F.lit(True).alias("_real"))
+        F.explode(F.array_remove("_next", F.col(_SEGMENT))).alias(_SEGMENT),
+        F.lit(False).alias("_real"),
+    )
+    heads = x.where(F.col("_pos") <= reach).select(*base, _SEGMENT, F.lit(True).alias("_real"))
     fixed = _with_frames(halo.unionByName(heads), part, order, aggs).where("_real").select(*base, *aggs)
     return body.unionByName(fixed)
 
@@ -195,8 +186,8 @@ def trailing_sum_sql(
 
     Returns the view's columns plus ``out``.  Without hot series it is one
     windowed SELECT; with them the same segment-and-halo plan as
-    :func:`trailing_rows` is stated in SQL, the hot keys passed to ``spark.sql``
-    as a DataFrame parameter.
+    :func:`trailing_rows` is stated in SQL, the segmented hot rows and the others
+    passed to ``spark.sql`` as DataFrame parameters.
     """
     src = spark.table(view)
     cols = ", ".join(_ident(c) for c in src.columns)
@@ -210,41 +201,35 @@ def trailing_sum_sql(
             f"SELECT {cols}, SUM({_ident(value)}) OVER (PARTITION BY {k} ORDER BY {o} {frame}) AS {_ident(out)} "
             f"FROM {view}"
         )
-    lead = _ident(order[0])
-    integral = len(order) > 1 and isinstance(src.schema[order[1]].dataType, _INTEGRAL)
-    bucket = f"floor({_ident(order[1])} / {(policy or DEFAULT_POLICY).bucket_span})" if integral else "0"
-    seg = f"{k}, {lead}, {bucket}"
-    on = " AND ".join(f"a.{_ident(c)} <=> h.{_ident(c)}" for c in keys)
+    marked = mark_hot(src, keys, hot)
+    segments = in_segments(marked.where(F.col(_HOT)).drop(_HOT), keys, order, policy)
     text = f"""
-WITH src AS (
-  SELECT a.*, coalesce(h._hot, false) AS _hot
-  FROM {view} a LEFT JOIN {{hot}} h ON {on}),
-seg AS (
-  SELECT {cols}, {lead} AS _seg_lead, {bucket} AS _seg_bucket,
-         row_number() OVER (PARTITION BY {seg} ORDER BY {o}) AS _pos,
-         count(1) OVER (PARTITION BY {seg}) AS _cnt,
-         SUM({_ident(value)}) OVER (PARTITION BY {seg} ORDER BY {o} {frame}) AS {_ident(out)}
-  FROM src WHERE _hot),
+WITH seg AS (
+  SELECT {cols}, _segment,
+         row_number() OVER (PARTITION BY {k}, _segment ORDER BY {o}) AS _pos,
+         count(1) OVER (PARTITION BY {k}, _segment) AS _cnt,
+         SUM({_ident(value)}) OVER (PARTITION BY {k}, _segment ORDER BY {o} {frame}) AS {_ident(out)}
+  FROM {{segments}}),
 tails AS (
-  SELECT {cols}, struct(_seg_lead, _seg_bucket) AS _own,
-         collect_set(struct(_seg_lead, _seg_bucket)) OVER (PARTITION BY {k} ORDER BY {o}
-                                                          ROWS BETWEEN 1 FOLLOWING AND {n} FOLLOWING) AS _next
+  SELECT {cols}, _segment AS _own,
+         collect_set(_segment) OVER (PARTITION BY {k} ORDER BY {o}
+                                     ROWS BETWEEN 1 FOLLOWING AND {n} FOLLOWING) AS _next
   FROM seg WHERE _pos > _cnt - {n}),
 halo AS (
-  SELECT {cols}, t._seg_lead, t._seg_bucket, false AS _real
-  FROM tails LATERAL VIEW explode(filter(_next, s -> NOT (s <=> _own))) x AS t),
+  SELECT {cols}, t AS _segment, false AS _real
+  FROM tails LATERAL VIEW explode(array_remove(_next, _own)) x AS t),
 heads AS (
-  SELECT {cols}, _seg_lead, _seg_bucket, true AS _real FROM seg WHERE _pos <= {n}),
+  SELECT {cols}, _segment, true AS _real FROM seg WHERE _pos <= {n}),
 fixed AS (
   SELECT {cols}, _real,
-         SUM({_ident(value)}) OVER (PARTITION BY {k}, _seg_lead, _seg_bucket ORDER BY {o} {frame}) AS {_ident(out)}
+         SUM({_ident(value)}) OVER (PARTITION BY {k}, _segment ORDER BY {o} {frame}) AS {_ident(out)}
   FROM (SELECT * FROM halo UNION ALL SELECT * FROM heads))
 SELECT {cols}, SUM({_ident(value)}) OVER (PARTITION BY {k} ORDER BY {o} {frame}) AS {_ident(out)}
-FROM src WHERE NOT _hot
+FROM {{other}}
 UNION ALL SELECT {cols}, {_ident(out)} FROM seg WHERE _pos > {n}
 UNION ALL SELECT {cols}, {_ident(out)} FROM fixed WHERE _real
 """
-    return spark.sql(text, hot=hot.withColumn("_hot", F.lit(True)))
+    return spark.sql(text, segments=segments, other=marked.where(~F.col(_HOT)).drop(_HOT))
 
 
 _AGGS = {"sum": F.sum, "avg": F.avg, "count": F.count}

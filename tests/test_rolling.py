@@ -49,7 +49,7 @@ def _by_id(df, col):
     return [r[col] for r in df.orderBy("id").collect()]
 
 
-@pytest.mark.parametrize("policy", [None, HotSeriesPolicy(min_rows=1, bucket_span=2), HotSeriesPolicy(min_rows=4)])
+@pytest.mark.parametrize("policy", [None, HotSeriesPolicy(min_rows=1, segment_rows=2), HotSeriesPolicy(min_rows=4)])
 def test_row_frames(edge, policy):
     keys, order = ["func_id", "country_cd"], ["period", "id"]
     out = rolling.rolling_rows(edge, keys, order, "amt", "s", policy=policy)
@@ -95,12 +95,12 @@ def _random_rows(n, seed):
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-@pytest.mark.parametrize("span", [1, 3, 1 << 20])
+@pytest.mark.parametrize("segment_rows", [6, 100, 1 << 20])
 @pytest.mark.parametrize("min_rows", [1, 100])
-def test_split_plan_matches_python_loop(spark, seed, span, min_rows):
+def test_split_plan_matches_python_loop(spark, seed, segment_rows, min_rows):
     rows = _random_rows(600, seed)
     df = spark.createDataFrame(rows, "id long, func_id int, country_cd int, period date, amt int").repartition(5)
-    policy = HotSeriesPolicy(min_rows=min_rows, bucket_span=span)
+    policy = HotSeriesPolicy(min_rows=min_rows, segment_rows=segment_rows)
     aggs = {
         "s3": (F.sum("amt"), 2),
         "s5": (F.sum("amt"), 4),
@@ -155,19 +155,38 @@ def test_split_plan_with_a_text_tie_breaker(spark):
     df = spark.createDataFrame(named, "file string, line long, func_id int, country_cd int, period date, amt int")
     order = ["period", "file", "line"]
     aggs = {"s5": (F.sum("amt"), 4)}
-    split = rolling.trailing_rows(df, ["func_id", "country_cd"], order, aggs, policy=HotSeriesPolicy(min_rows=50))
+    policy = HotSeriesPolicy(min_rows=50, segment_rows=40)
+    split = rolling.trailing_rows(df, ["func_id", "country_cd"], order, aggs, policy=policy)
     plain = rolling.trailing_rows(df, ["func_id", "country_cd"], order, aggs, policy=None)
     assert split.count() == plain.count() == len(named)
     assert split.exceptAll(plain).count() == 0
 
 
+def test_one_period_with_a_text_tie_breaker_is_cut_into_even_segments(spark):
+    rows = [(f"file_{i % 7}", i, 7, 250, None, i % 11) for i in range(1000)]
+    df = spark.createDataFrame(rows, "file string, line long, func_id int, country_cd int, period date, amt int")
+    keys, order = ["func_id", "country_cd"], ["period", "file", "line"]
+    policy = HotSeriesPolicy(min_rows=500, segment_rows=100)
+    sizes = [r["count"] for r in rolling.in_segments(df, keys, order, policy).groupBy("_segment").count().collect()]
+    assert len(sizes) >= 8 and max(sizes) <= 200
+
+    amounts = [r[5] for r in sorted(rows)]
+    expected = [sum(amounts[max(0, i - 4) : i + 1]) for i in range(len(rows))]
+    df.createOrReplaceTempView("one_busy_period")
+    for out in (
+        rolling.rolling_rows(df, keys, order, "amt", "s", policy=policy),
+        rolling.trailing_sum_sql(spark, "one_busy_period", keys, order, "amt", "s", policy=policy),
+    ):
+        assert [r["s"] for r in out.orderBy("file", "line").collect()] == expected
+
+
 def test_split_plan_equals_single_window_at_larger_scale(spark, data_root):
     df = spark.read.parquet(f"{data_root}/sf0.1/amounts.parquet").select(
         "rec_id", "period", "func_id", "country_cd", "local_amt"
     )
     keys, order = ["func_id", "country_cd"], ["period", "rec_id"]
     aggs = {"s5": (F.sum("local_amt"), 4), "n13": (F.count("local_amt"), 12)}
-    policy = HotSeriesPolicy(min_rows=5_000, bucket_span=64)
+    policy = HotSeriesPolicy(min_rows=5_000, segment_rows=2_000)
     hot = rolling.find_hot_series(df, keys, policy)
     assert hot is not None and hot.count() >= 1
     split = rolling.trailing_rows(df, keys, order, aggs, policy=policy)
