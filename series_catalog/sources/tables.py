@@ -7,6 +7,7 @@ pushdown happen in the scan because nothing here forces a schema or an action.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -19,6 +20,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was ever committed there.  Other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed series points: rec_id, period, func_id, country_cd, local_amt, loaded_at."""
     return read_table(spark, data_dir, "amounts")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from series_catalog.functions import feed_fields as ff
 from series_catalog.operators import feed, rolling
+from series_catalog.plans import amount_feed
 from series_catalog.session import scratch_dir
 from series_catalog.sources.delimited import read_typed_csv
 from series_catalog.sources.feed import read_feed_lines
@@ -81,6 +82,42 @@ def test_files_read_with_exact_line_numbers(spark):
                    ("a/b/x.csv", 4, "last"), ("y.csv", 1, "h")]
 
 
+def test_one_file_read_by_several_tasks_keeps_its_line_numbers(spark):
+    root = scratch_dir(spark, "splits")
+    local = root.removeprefix("file:")
+    os.makedirs(local)
+    lines = [f"{n};{'x' * (n % 50)}" for n in range(1, 2001)]
+    with open(f"{local}/long.csv", "w", newline="") as f:
+        f.write("\n".join(lines))
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        read = read_feed_lines(spark, root)
+        got = read.select("line_no", "line", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert sorted((r.line_no, r.line) for r in got) == list(enumerate(lines, 1))
+    assert len({r.task for r in got}) > 3
+
+
+def test_a_load_stopped_before_its_log_entry_is_landed_once_by_the_next(spark, monkeypatch):
+    lines = spark.createDataFrame(LINES, "file_name string, line_no int, line string")
+    landed = scratch_dir(spark, "landed")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(amount_feed, "record_load", stop)
+        amount_feed.land_lines(spark, lines, landed)
+    for _ in range(2):
+        amount_feed.land_lines(spark, lines, landed)
+    valid = sorted((r.file_name, r.line_no) for r in amount_feed.landed_valid(spark, landed).collect())
+    assert valid == [("f.csv", 2), ("f.csv", 3)]
+    invalid = sorted((r.line_no, r.reason) for r in amount_feed.landed_quarantine(spark, landed).collect())
+    assert [n for n, _ in invalid] == [4, 5, 6, 7, 8, 10, 11, 12, 13, 14] and invalid[0] == (4, "period")
+
+
 def test_typed_csv_reader_on_a_three_day_sample(spark):
     # Made-up sample: one series on three days.
     root = scratch_dir(spark, "sample").removeprefix("file:")
