@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from series_catalog.functions.periods import day_index, month_index
 from series_catalog.operators import incremental, profile, rolling
 from series_catalog.session import scratch_dir
-from series_catalog.sources.tables import amounts
+from series_catalog.sources.tables import amounts, read_table
 
 SERIES_KEYS = ("func_id", "country_cd")
 SERIES_ORDER = ("period", "rec_id")
@@ -354,6 +354,42 @@ FROM f
 """
 
 
+def latest_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every amount point once, with its first-loaded amount and the corrected one.
+
+    ``amount_revisions`` links later deliveries to the point they repeat.  One whose amount
+    is missing or the same is a copy; of the others the latest loaded (then highest rec_id)
+    gives ``latest_amt``.  Points without any keep their first amount.
+    """
+    rows = amounts(spark, data_dir).select(*AMOUNT_COLUMNS)
+    links = read_table(spark, data_dir, "amount_revisions").select("rec_id", "first_rec_id").distinct()
+    points = rows.join(links, "rec_id", "left_anti").select(
+        "rec_id", "func_id", "country_cd", "period", F.col("local_amt").alias("first_amt")
+    )
+    revised = rows.where(F.col("local_amt").isNotNull()).join(links, "rec_id")
+    restated = (
+        revised.select(F.col("first_rec_id"), F.struct("loaded_at", "rec_id", "local_amt").alias("revision"))
+        .join(points.select(F.col("rec_id").alias("first_rec_id"), "first_amt"), "first_rec_id")
+        .where(~F.col("revision.local_amt").eqNullSafe(F.col("first_amt")))
+        .groupBy(F.col("first_rec_id").alias("rec_id"))
+        .agg(F.max("revision")["local_amt"].alias("restated_amt"))
+    )
+    latest = F.coalesce("restated_amt", "first_amt").alias("latest_amt")
+    return points.join(restated, "rec_id", "left").select(*points.columns, latest)
+
+
+LATEST_RESTATEMENT_SQL = """
+WITH p AS (SELECT * FROM amounts WHERE rec_id NOT IN (SELECT rec_id FROM amount_revisions WHERE rec_id IS NOT NULL)),
+r AS (
+  SELECT p.rec_id, a.local_amt,
+         row_number() OVER (PARTITION BY p.rec_id ORDER BY a.loaded_at DESC NULLS LAST, a.rec_id DESC) AS back
+  FROM p JOIN amount_revisions v ON v.first_rec_id = p.rec_id JOIN amounts a ON a.rec_id = v.rec_id
+  WHERE a.local_amt IS NOT NULL AND a.local_amt IS DISTINCT FROM p.local_amt)
+SELECT p.rec_id, func_id, country_cd, period, p.local_amt AS first_amt, coalesce(r.local_amt, p.local_amt) AS latest_amt
+FROM p LEFT JOIN r ON r.rec_id = p.rec_id AND r.back = 1
+"""
+
+
 def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series: rows, NULL amounts, re-delivered copies, restatements and late loads."""
     df = amounts(spark, data_dir).select(*AMOUNT_COLUMNS)

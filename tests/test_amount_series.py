@@ -112,3 +112,9 @@ def test_incremental_update_reading_recent_partitions_only(spark, data_root, fol
     back = spark.read.parquet(path).drop("bucket", "period_span")
     assert back.count() == rows.count()
     assert back.exceptAll(frame(rows)).count() == 0
+
+
+def test_latest_restatement(spark, sf001):
+    actual = A.latest_restatement(spark, sf001).toPandas()
+    expected = duckdb_frame(A.LATEST_RESTATEMENT_SQL, sf001, ["amounts", "amount_revisions"])
+    assert_same_rows(actual, expected, ["rec_id"])
