@@ -5,7 +5,9 @@ read as overlapping windows of 2 B shingles, of which one holds the item whereve
 stands; beside a window that is hardly longer than the item, even few minimum hashes
 find it, which they would not beside a whole long document.  Every pair found that way is
 then checked exactly: the share of the item's distinct five-word shingles that the whole
-document has.  Words are compared in lower case.
+document has.  Very short and very repetitive items have too few distinct shingles for
+that, as other words of the window nearly always have the smaller hashes; these items are
+looked up by each of their shingles.  Words are compared in lower case.
 
 Documents are only scanned, never shuffled.  Items go to the tasks in blocks of bounded
 size, each with its own scan.
@@ -39,17 +41,21 @@ class ItemClass(NamedTuple):
 
 
 class ItemBlock(NamedTuple):
-    """A bounded number of items: ids, distinct shingles, size classes, and those too short for a shingle by word count."""
+    """A bounded number of items: ids, distinct shingles, size classes, and those too short for a shingle by word count.
+
+    `sparse` has all shingles, sorted, of the items with few distinct ones for their size, and whose they are.
+    """
 
     ids: list[int]
     shingles: list[np.ndarray]
     classes: list[ItemClass]
+    sparse: tuple[np.ndarray, np.ndarray]
     short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def index_items(rows: list[tuple[int, str]]) -> ItemBlock:
     """The index of items (id, text); items without a word are in no class and so never found."""
-    ids, sets, short = [], [], {}
+    ids, sets, short, sparse = [], [], {}, []
     by_size: dict[int, list[int]] = {}
     texts = pc.utf8_lower(pa.array([text for _, text in rows], pa.string()))
     for part in slices(texts):
@@ -58,19 +64,26 @@ def index_items(rows: list[tuple[int, str]]) -> ItemBlock:
         runs, first = shingles(found, hashes, WIDTH)
         for i, row in enumerate(part.rows):
             count = int(found.first[i + 1] - found.first[i])
+            own = np.unique(runs[first[i] : first[i + 1]])
+            size = 1 << max(4, (count - WIDTH).bit_length()) if count >= WIDTH else 0
             if 0 < count < WIDTH:
                 whole = sequence_hashes(hashes[found.first[i] : found.first[i + 1]], count)
                 short.setdefault(count, []).append((int(whole[0]), len(ids)))
+            elif 2 * len(own) < size:
+                sparse.append(len(ids))
             elif count:
-                by_size.setdefault(1 << max(4, (count - WIDTH).bit_length()), []).append(len(ids))
+                by_size.setdefault(size, []).append(len(ids))
             ids.append(rows[row][0])
-            sets.append(np.unique(runs[first[i] : first[i + 1]]))
+            sets.append(own)
     classes = []
     for size, members in sorted(by_size.items()):
         minima = [np.array([(sets[i] * k).min() for i in members]) for k in _MULTIPLIERS]
         orders = [np.argsort(x) for x in minima]
         classes.append(ItemClass(size, [x[o] for x, o in zip(minima, orders, strict=True)], [np.array(members)[o] for o in orders]))
-    return ItemBlock(ids, sets, classes, {n: tuple(np.array(x) for x in zip(*sorted(pairs), strict=True)) for n, pairs in short.items()})
+    values = np.concatenate([np.zeros(0, np.uint64), *(sets[i] for i in sparse)])
+    owners = np.repeat(np.array(sparse, np.int64), [len(sets[i]) for i in sparse])
+    order = np.argsort(values)
+    return ItemBlock(ids, sets, classes, (values[order], owners[order]), {n: tuple(np.array(x) for x in zip(*sorted(pairs), strict=True)) for n, pairs in short.items()})
 
 
 def _equal_pairs(keys: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,6 +95,22 @@ def _equal_pairs(keys: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.repeat(hit, sizes), at
 
 
+def _find_sparse(runs: np.ndarray, first: np.ndarray, items: ItemBlock, least: float) -> Iterator[tuple[int, int, int]]:
+    """What `find_items` gives, for the items that are looked up by each of their shingles."""
+    table, owners = items.sparse
+    if not len(table):
+        return
+    hits = np.flatnonzero(table[np.minimum(np.searchsorted(table, runs), len(table) - 1)] == runs)
+    if not len(hits):
+        return
+    docs, begins = np.unique(np.searchsorted(first, hits, "right") - 1, return_index=True)
+    for doc, begin, end in zip(docs.tolist(), begins, np.append(begins[1:], len(hits)), strict=True):
+        _, at = _equal_pairs(np.unique(runs[hits[begin:end]]), table)
+        for item, shared in zip(*(x.tolist() for x in np.unique(owners[at], return_counts=True)), strict=True):
+            if shared >= least * len(items.shingles[item]):
+                yield doc, item, shared
+
+
 def find_items(texts: Texts, items: ItemBlock, least: float) -> list[tuple[int, int, int]]:
     """(index of text, index of item, shared shingles) for every item of which a text has the share `least`."""
     found = words(texts)
@@ -94,6 +123,7 @@ def find_items(texts: Texts, items: ItemBlock, least: float) -> list[tuple[int,
         inside = at + count <= found.first[doc + 1]
         out += [(d, i, 1) for d, i in sorted(set(zip(doc[inside].tolist(), owners[hit[inside]].tolist(), strict=True)))]
     runs, first = shingles(found, hashes, WIDTH)
+    out += _find_sparse(runs, first, items, least)
     if not len(runs) or not items.classes:
         return out
     candidates: set[tuple[int, int]] = set()

@@ -83,3 +83,15 @@ def test_items_are_found_wherever_they_stand(spark, documents, texts):
     assert kept.columns == documents.columns
     assert {row.doc_id for row in kept.collect()} == set(texts) - {d for d, _ in found}
     assert contained_items.contained_items(documents, table.limit(0)).count() == 0
+
+
+def test_items_with_few_distinct_shingles_are_found(spark, texts):
+    words = texts[132].split(" ")
+    items = [" ".join(words[at : at + size]) for size in (5, 6, 7, 8) for at in range(0, 4900, 100)]
+    items += [" ".join(words[at : at + 3] * 12) for at in range(0, 900, 30)]
+    holder = " ".join([*words, *(f"{item} {' '.join(words[k * 40 : k * 40 + 90])}" for k, item in enumerate(items[-30:]))])
+    docs = spark.createDataFrame([(1, holder), (2, " ".join(words[::-1])), (3, None)], "doc_id long, text string")
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = [(row.doc_id, row.item_id, row.containment) for row in contained_items.contained_items(docs, table).collect()]
+    assert sorted(found) == [(1, i, 1.0) for i in range(len(items))]
+    assert [row.doc_id for row in contained_items.without_items(docs, table).sort("doc_id").collect()] == [2, 3]
