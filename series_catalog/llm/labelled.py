@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from series_catalog.llm.text_arrays import SpanHasher, mix, shingles, slices, words
 
 ROWS_PER_CLASS = 2000
-MOST_CHARACTERS = 20_000
+BYTES_PER_CLASS = 1 << 26
 
 
 class LabelledText(NamedTuple):
@@ -23,8 +23,10 @@ class LabelledText(NamedTuple):
     weight: float
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column, per_class: int = ROWS_PER_CLASS) -> list[LabelledText]:
-    """At most `per_class` texts of either class, up to 20,000 characters of each, in a fixed order.
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label: str, usable: Column, per_class: int = ROWS_PER_CLASS, most_bytes: int = BYTES_PER_CLASS
+) -> list[LabelledText]:
+    """At most `per_class` whole texts of either class in a fixed order, and no further ones once a class has `most_bytes`.
 
     Only rows of `labels` that meet `usable` take part; rows without doc_id, label or text do not.
     The sample's doc_ids are picked by hash from the labels, so of the texts only these leave the scan.
@@ -35,12 +37,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Colu
     for value in (0, 1):
         part = rows.where(F.col("label") == value).distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
         picked = part if picked is None else picked.unionAll(part)
-    found = (
-        docs.select("doc_id", F.substring("text", 1, MOST_CHARACTERS).alias("text"))
-        .where(F.col("text").isNotNull())
-        .join(F.broadcast(picked), "doc_id")
-        .collect()
-    )
+    texts = docs.select("doc_id", "text").where(F.col("text").isNotNull())
+    sizes = texts.select("doc_id", F.octet_length("text").alias("size")).join(F.broadcast(picked), "doc_id")
+    chosen, taken = set(), [0, 0]
+    for row in sorted(sizes.withColumn("place", F.xxhash64("doc_id")).collect(), key=lambda row: (row.place, row.doc_id, row.size)):
+        if taken[row.label] < most_bytes:
+            chosen.add((row.doc_id, row.label))
+            taken[row.label] += row.size
+    found = texts.join(F.broadcast(docs.sparkSession.createDataFrame(sorted(chosen), picked.schema)), "doc_id").collect()
     found.sort(key=lambda row: (row.doc_id, row.text))
     sizes = np.bincount([row.label for row in found], minlength=2)
     return [LabelledText(row.text, row.label, totals[row.label] / int(sizes[row.label])) for row in found]

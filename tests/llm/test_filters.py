@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from series_catalog.llm import contained_items, queries, rule_cascade, toxic_grammar, url_rules
-from series_catalog.llm.labelled import LabelledText
+from series_catalog.llm.labelled import LabelledText, labelled_sample
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -95,3 +95,14 @@ def test_items_with_few_distinct_shingles_are_found(spark, texts):
     found = [(row.doc_id, row.item_id, row.containment) for row in contained_items.contained_items(docs, table).collect()]
     assert sorted(found) == [(1, i, 1.0) for i in range(len(items))]
     assert [row.doc_id for row in contained_items.without_items(docs, table).sort("doc_id").collect()] == [2, 3]
+
+
+def test_sampled_texts_are_whole(spark):
+    texts = {i: f"{'word ' * 6000}end {i}" for i in range(20)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("kind"))
+    sample = labelled_sample(docs, labels, "kind", F.lit(True))
+    assert [(row.text, row.label, row.weight) for row in sample] == [(text, i % 2, 1.0) for i, text in texts.items()]
+    fewer = labelled_sample(docs, labels, "kind", F.lit(True), most_bytes=70_000)
+    assert {row.text for row in fewer} < set(texts.values())
+    assert [(row.label, row.weight) for row in fewer].count((1, 10 / 3)) == 3 == len(fewer) / 2
