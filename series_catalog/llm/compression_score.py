@@ -23,7 +23,7 @@ from series_catalog.llm.labelled import LabelledText, Logistic, fit_logistic
 from series_catalog.llm.text_arrays import map_batches, slices
 
 DICTIONARY_BYTES = 1 << 17
-PIECE_BYTES = 256
+PIECE_BYTES = 64
 BLOCK_BYTES = 1024
 LEVEL = 3
 
@@ -37,16 +37,21 @@ class QualityModel(NamedTuple):
 
 
 def dictionary_of(texts: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
-    """Pieces of all texts in turn, the first of each, then the second, until `size` is reached."""
+    """An equal share of `size` from every text, in pieces from all over it; what short texts leave goes to the longer ones."""
     pieces: list[bytes] = []
-    total = at = 0
-    while total < size and any(len(text) > at for text in texts):
-        for text in texts:
-            if piece := text[at : at + PIECE_BYTES]:
-                pieces.append(piece)
-                total += len(piece) + 1
-        at += PIECE_BYTES
-    return b"\n".join(pieces)[:size]
+    left = size
+    for i, text in enumerate(sorted(texts, key=len)):
+        share = left // (len(texts) - i)
+        count = 1 if len(text) < share else max(1, share // (PIECE_BYTES + 1))
+        length = min(len(text), share // count - 1)
+        if length <= 0:
+            continue
+        # Each piece has its own stretch of the text; where in the stretch it lies differs from text to text.
+        stretch, place = len(text) / count, i * 0.618 % 1
+        begins = [int(k * stretch + place * (stretch - length)) for k in range(count)]
+        pieces += [text[begin : begin + length] for begin in begins]
+        left -= count * (length + 1)
+    return b"\n".join(pieces)
 
 
 @functools.lru_cache(maxsize=4)

@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from series_catalog.llm import contained_items, queries, rule_cascade, toxic_grammar, url_rules
+from series_catalog.llm import compression_score, contained_items, queries, rule_cascade, toxic_grammar, url_rules
 from series_catalog.llm.labelled import LabelledText, labelled_sample
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
@@ -106,3 +106,12 @@ def test_sampled_texts_are_whole(spark):
     fewer = labelled_sample(docs, labels, "kind", F.lit(True), most_bytes=70_000)
     assert {row.text for row in fewer} < set(texts.values())
     assert [(row.label, row.weight) for row in fewer].count((1, 10 / 3)) == 3 == len(fewer) / 2
+
+
+def test_dictionaries_hold_pieces_from_all_over_every_text():
+    texts = [b"".join(b"%04d:%03d " % (i, k) for k in range(500)) for i in range(1000)]
+    dictionary = compression_score.dictionary_of([*texts, b"", b"short"])
+    halves = {(int(text), int(at) // 250) for text, at in re.findall(rb"(\d{4}):(\d{3}) ", dictionary)}
+    assert halves == {(i, half) for i in range(1000) for half in (0, 1)}
+    assert b"short" in dictionary and len(dictionary) <= compression_score.DICTIONARY_BYTES
+    assert compression_score.dictionary_of([]) == b""
