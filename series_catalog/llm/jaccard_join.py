@@ -5,9 +5,9 @@ order of all shingles.  Here long shingles come first, since few texts share the
 shingles that crowds of documents have come last.
 
 * Documents with equal sets are joined by their sets' checksums, and one stands for all.
-* Each document's prefix is lengthened, by up to three shingles, with the number of chance
-  partners it must expect, and partners have to share as many more of the prefix before their whole
-  sets are compared.
+* Each document's prefix is lengthened, by up to three shingles, with the size of its set, as
+  longer prefixes meet more chance partners, and partners have to share as many more of the prefix
+  before their whole sets are compared.
 * Where a crowd shares a shingle, each document is first compared with one of them only.
   What that joins need not be compared again, and a later comparison takes in only pairs
   that are still apart and whose sizes and positions leave a chance.
