@@ -73,10 +73,10 @@ def repeated_words(words: Column, width: int = 3) -> Column:
 
 
 def with_text_counts(docs: DataFrame) -> DataFrame:
-    """Doc_id and text with n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and n_distinct_words.
+    """Doc_id, text and its words with n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words.
 
     Null counts as the empty text, for which all of them are 0.  Duplicate lines are those with a
-    word that equal an earlier line of the text.
+    word that equal an earlier line of the text.  What only one rule needs is left to that rule.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, BLANKS, "") != "")
@@ -85,7 +85,7 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
         lambda words: F.struct(
             F.size(words).cast("long").alias("n_words"),
             repeated_words(words).alias("n_repeat_words"),
-            F.size(F.array_distinct(words)).cast("long").alias("n_distinct_words"),
+            words.alias("words"),
         ),
     )
     counted = docs.select(
@@ -107,7 +107,7 @@ def text_rules() -> list[Rule]:
         Rule("symbols", F.col("n_symbols") > 0.1 * n),
         Rule("exclamations", count_of(F.col("text"), "!") > 0.3 * n),
         Rule("repeated_lines", F.col("n_dup_lines") > 0.4 * F.size(F.split("text", "\n"))),
-        Rule("few_distinct_words", F.col("n_distinct_words") < 0.3 * expected),
+        Rule("few_distinct_words", F.size(F.array_distinct("words")) < 0.3 * expected),
         Rule("word_length", ~F.col("word_chars").between(2 * n, 15 * n)),
         Rule("no_letters", ~F.rlike("text", F.lit(r"\p{L}"))),
     ]

@@ -45,6 +45,14 @@ def test_text_counts_match_a_plain_count(documents, texts, no_documents):
     assert rule_cascade.judge_texts(no_documents).count() == 0
 
 
+def test_distinct_words_are_counted_only_for_texts_that_reach_their_rule(documents):
+    def counts(docs):
+        return docs._jdf.queryExecution().analyzed().toString().count("array_distinct")
+
+    assert counts(rule_cascade.with_text_counts(documents)) == 1  # that of lines
+    assert counts(rule_cascade.judge_texts(documents)) == 2
+
+
 def test_rules_that_reject_more_come_first(spark):
     docs = spark.range(1000).withColumn("x", F.col("id") % 100)
     rules = [rule_cascade.Rule("never", F.col("x") < 0), rule_cascade.Rule("most", F.col("x") < 90)]
