@@ -73,10 +73,10 @@ def size_features(text: bytes, bad: bytes, good: bytes) -> tuple[float, float]:
 
 
 def fit_quality(sample: list[LabelledText]) -> QualityModel:
-    """Dictionaries from every other text of the sample, the curve from the rest."""
-    texts = [(row.text.encode(), row.label, row.weight) for row in sample]
-    bad, good = (dictionary_of([text for text, label, _ in texts[::2] if label == value]) for value in (0, 1))
-    rest = texts[1::2]
+    """Dictionaries from every other text of either class, the curve from the rest."""
+    classes = [[(row.text.encode(), row.label, row.weight) for row in sample if row.label == value] for value in (0, 1)]
+    bad, good = (dictionary_of([text for text, _, _ in texts[::2]]) for texts in classes)
+    rest = [row for texts in classes for row in texts[1::2]]
     features = np.array([size_features(text, bad, good) for text, _, _ in rest]).reshape(-1, 2)
     return QualityModel(bad, good, fit_logistic(features, np.array([x[1] for x in rest]), np.array([x[2] for x in rest])))
 
