@@ -7,19 +7,34 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from series_catalog.llm.text_arrays import SpanHasher, Texts, map_batches, sequence_hashes, slices, words
-from series_catalog.llm.window_runs import Runs, Units, batches_of, flagged_spans, merged, repeated_spans, with_spans
+from series_catalog.llm.text_arrays import SpanHasher, Texts, map_batches, parts_of, sequence_hashes, slices, words
+from series_catalog.llm.window_runs import SLICE_BYTES, Runs, Strings, batches_of, flagged_spans, keyed_texts, merged, repeated_spans, sliding_minimum, with_spans
 
 WINDOW_WORDS = 13
 GRAM_WORDS = 3
 
 
-def _word_units(texts: Texts) -> Units:
-    found = words(texts)
-    hashes = SpanHasher(texts)(found.starts, found.ends)
-    return Units(found.starts, found.ends, found.first, GRAM_WORDS, sequence_hashes(hashes, GRAM_WORDS))
+def _word_strings(texts: Texts) -> Iterator[tuple[np.ndarray, Strings]]:
+    """Packed strings of the texts; a long text comes in parts that overlap by one window less one word."""
+    for part, found, number in parts_of(texts, SLICE_BYTES, WINDOW_WORDS - 1):
+        total = len(found.starts) - WINDOW_WORDS + 1
+        if total <= 0:
+            continue
+        grams = sequence_hashes(SpanHasher(part)(found.starts, found.ends), GRAM_WORDS)
+        minima = sliding_minimum(grams, WINDOW_WORDS - GRAM_WORDS + 1)
+        valid = np.ones(total, bool)
+        for end in found.first[1:-1].tolist():
+            valid[max(0, end - WINDOW_WORDS + 1) : end] = False
+        same = np.zeros(total + 1, bool)
+        same[1:-1] = (minima[1:] == minima[:-1]) & valid[1:] & valid[:-1]
+        begins = np.flatnonzero(valid & ~same[:-1])
+        stops = np.flatnonzero(valid & ~same[1:]) + WINDOW_WORDS
+        owner = np.searchsorted(found.first, begins, "right") - 1
+        at = begins - found.first[owner] + number
+        yield part.data, Strings(minima[begins], owner, at, stops - begins, found.starts[begins], found.ends[stops - 1])
 
 
 def _windows_of_earlier_documents(runs: Runs) -> Iterator[np.ndarray]:
@@ -42,21 +57,18 @@ def _windows_of_earlier_documents(runs: Runs) -> Iterator[np.ndarray]:
     yield flagged_spans(flags, owner, offset, runs, WINDOW_WORDS)
 
 
-def repeated_passages(docs: DataFrame) -> DataFrame:
-    """Doc_id, start and stop (word numbers) of passages whose 13-word windows also start in a smaller doc_id."""
-    return repeated_spans(docs, WINDOW_WORDS, _word_units, _windows_of_earlier_documents, earlier_in_document=False)
-
-
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """For every document its number of words, how many were removed, and the checksum of the kept ones joined by spaces.
 
-    `docs` has doc_id, one per text, and text; other columns are ignored.  Null, empty and short texts
-    lose nothing.  Windows are judged on the input, so the first document with a passage keeps it.
+    Removed are passages whose 13-word windows also start in a smaller doc_id.  `docs` has doc_id and text; other
+    columns are ignored.  Null, empty and short texts lose nothing.  Windows are judged on the input, so the first
+    document with a passage keeps it, as do all rows that share its doc_id.  A null doc_id is smaller than all others.
     """
 
     def cut(batch: pa.RecordBatch) -> Iterator[dict]:
-        ids, spans = batch.column("doc_id"), batch.column("spans")
-        for texts in slices(batch.column("text")):
+        spans = batch.column("spans")
+        ids, column = (pc.struct_field(batch.column("row"), [k]) for k in (0, 1))
+        for texts in slices(column):
             found = words(texts)
             removed, digests = [], []
             for i, row in enumerate(texts.rows):
@@ -74,5 +86,6 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
                 "kept_sha256": digests,
             }
 
-    plain = docs.selectExpr("cast(doc_id as long) doc_id", "text")
-    return map_batches(with_spans(plain, repeated_passages(plain)), cut, "doc_id long, n_words long, n_removed long, kept_sha256 string")
+    keyed, total = keyed_texts(docs.selectExpr("cast(doc_id as long) doc_id", "text"))
+    found = repeated_spans(keyed, total, _word_strings, _windows_of_earlier_documents, earlier_in_document=False)
+    return map_batches(with_spans(keyed, found), cut, "doc_id long, n_words long, n_removed long, kept_sha256 string")

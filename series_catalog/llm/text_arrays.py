@@ -85,6 +85,34 @@ def words(texts: Texts) -> Words:
     return Words(starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, texts.offsets))
 
 
+def parts_of(texts: Texts, limit: int, overlap: int) -> Iterator[tuple[Texts, Words, int]]:
+    """The texts with their words; one text of more than `limit` bytes comes in parts that share `overlap` words.
+
+    The number is that of the part's first word in its text.
+    """
+    size = len(texts.data)
+    if size <= limit or len(texts.rows) > 1:
+        yield texts, words(texts), 0
+        return
+    begin = number = 0
+    reach = limit
+    while begin < size:
+        end = min(size, begin + reach)
+        while end < size and not _SPACE[texts.data[end]]:
+            gaps = np.flatnonzero(_SPACE[texts.data[end : end + limit]])
+            end = end + int(gaps[0]) if len(gaps) else min(size, end + limit)
+        part = Texts(texts.rows, texts.data[begin:end], np.array([0, end - begin]))
+        found = words(part)
+        if end < size and len(found.starts) <= overlap:
+            reach *= 2
+            continue
+        yield part, found, number
+        if end == size:
+            return
+        skip = len(found.starts) - overlap
+        begin, number, reach = begin + int(found.starts[skip]), number + skip, limit
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values, one to one."""
     x = x ^ (x >> np.uint64(32))
@@ -168,8 +196,6 @@ def map_batches(df: DataFrame, compute: Callable[[pa.RecordBatch], Iterator[dict
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for columns in compute(batch):
-                yield pa.RecordBatch.from_arrays(
-                    [_array(columns[field.name], field.type) for field in arrow_schema], schema=arrow_schema
-                )
+                yield pa.RecordBatch.from_arrays([_array(columns[field.name], field.type) for field in arrow_schema], names=arrow_schema.names)
 
     return df.mapInArrow(run, spark_schema)

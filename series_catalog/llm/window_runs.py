@@ -6,6 +6,9 @@ share a minimiser travel together as one packed string, which holds each unit on
 not once for every window.  Of equal packed strings in one slice of input only the
 first is sent: all windows of the others are known to repeat, so a passage that very many
 documents share costs a bucket one string per slice and not one per document.
+
+A document is known by its doc_id and, where doc_ids repeat or are null, by a checksum of
+its text as well, so that what one row loses is never taken from another.
 """
 
 from __future__ import annotations
@@ -16,35 +19,39 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from series_catalog.llm.text_arrays import SpanHasher, Texts, map_batches, mix, slices
+from series_catalog.llm.text_arrays import Texts, map_batches, mix, slices
 
 SLICE_BYTES = 1 << 21
-BUCKET_TEXT = 8 << 20
+BUCKET_TEXT = 4 << 20
 NO_ID = -(1 << 63)
+KEY = ("doc_key", "text_key")
 
 
-class Units(NamedTuple):
-    """The units of several texts: byte span of each, the first of each text, and hashes of all grams of `gram` units."""
+class Strings(NamedTuple):
+    """Stretches of windows with one minimiser: text that each lies in, first unit in its document, number of units, byte span."""
 
-    starts: np.ndarray
-    ends: np.ndarray
-    first: np.ndarray
-    gram: int
-    grams: np.ndarray
+    minimiser: np.ndarray
+    owner: np.ndarray
+    at: np.ndarray
+    units: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
 
 
 class Runs(NamedTuple):
-    """Packed strings of one bucket in document order: doc_id, number of the first unit in its document, and the texts."""
+    """Packed strings of one bucket in document order: doc_id, text checksum, number of the first unit in its document, and the texts."""
 
     docs: np.ndarray
+    marks: np.ndarray
     at: np.ndarray
     texts: Texts
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest of each `width` consecutive values."""
     reach = 1
     while 2 * reach <= width:
         values = np.minimum(values[:-reach], values[reach:])
@@ -60,64 +67,58 @@ def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return data[at]
 
 
-def _pack(texts: Texts, units: Units, docs: np.ndarray, width: int, buckets: int, earlier_in_document: bool) -> Iterator[tuple[int, bytes, bytes]]:
+def _checksums(data: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    view = memoryview(data)
+    return np.fromiter((hash(view[a:b].tobytes()) for a, b in zip(low.tolist(), high.tolist(), strict=True)), np.int64, len(low))
+
+
+def _pack(data: np.ndarray, found: Strings, docs: np.ndarray, marks: np.ndarray, buckets: int, earlier_in_document: bool) -> Iterator[tuple[int, bytes, bytes]]:
     """(bucket, packed strings, spans known to repeat) of one slice of texts."""
-    total = len(units.starts) - width + 1
-    if total <= 0:
-        return
-    minima = _sliding_minimum(units.grams, width - units.gram + 1)[:total]
-    valid = np.ones(total, bool)
-    for end in units.first[1:-1].tolist():
-        valid[max(0, end - width + 1) : end] = False
-    same = np.zeros(total + 1, bool)
-    same[1:-1] = (minima[1:] == minima[:-1]) & valid[1:] & valid[:-1]
-    begins = np.flatnonzero(valid & ~same[:-1])
-    stops = np.flatnonzero(valid & ~same[1:]) + width
-    if not len(begins):
+    if not len(found.at):
         return
-    owner = np.searchsorted(units.first, begins, "right") - 1
-    at = begins - units.first[owner]
-    low, high = units.starts[begins], units.ends[stops - 1]
-    content = SpanHasher(texts)(low, high)
-    order = np.lexsort((at, docs[owner], content))
+    docs, marks, at = docs[found.owner], marks[found.owner], found.at
+    content = _checksums(data, found.low, found.high)
+    order = np.lexsort((at, marks, docs, content))
     leader = np.ones(len(order), bool)
     leader[1:] = content[order[1:]] != content[order[:-1]]
     leads = order[np.maximum.accumulate(np.where(leader, np.arange(len(order)), 0))]
     known = np.zeros(len(order), bool)
-    known[order] = ~leader & (earlier_in_document | (docs[owner[order]] > docs[owner[leads]]))
-    bucket = (mix(minima[begins]) % np.uint64(buckets)).astype(np.int64)
+    known[order] = ~leader & (earlier_in_document | (docs[order] > docs[leads]))
+    bucket = (mix(found.minimiser) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     compress = zstandard.ZstdCompressor(level=3).compress
-    cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-    for runs in np.split(order, cuts):
-        repeated, runs_left = runs[known[runs]], runs[~known[runs]]
-        spans = np.stack([docs[owner[repeated]], at[repeated], at[repeated] + stops[repeated] - begins[repeated]])
-        sizes = (high - low)[runs_left]
+    for runs in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
+        repeated, left = runs[known[runs]], runs[~known[runs]]
+        spans = np.stack([docs[repeated], marks[repeated], at[repeated], at[repeated] + found.units[repeated]])
+        sizes = (found.high - found.low)[left]
         packed = b"".join((
-            np.int64(len(runs_left)).tobytes(),
-            docs[owner[runs_left]].astype("<i8").tobytes(),
-            at[runs_left].astype("<u4").tobytes(),
+            np.int64(len(left)).tobytes(),
+            np.diff(docs[left], prepend=0).astype("<i8").tobytes(),
+            marks[left].astype("<i8").tobytes(),
+            at[left].astype("<u4").tobytes(),
             sizes.astype("<u4").tobytes(),
-            _gather(texts.data, low[runs_left], sizes).tobytes(),
+            _gather(data, found.low[left], sizes).tobytes(),
         ))
         yield int(bucket[runs[0]]), compress(packed), compress(spans.astype("<i8").tobytes())
 
 
-def _unpack(packed: list[bytes]) -> Runs:
+def _unpack(packed: Iterator[bytes]) -> Runs:
+    """All packed strings of a bucket in document order."""
     expand = zstandard.ZstdDecompressor().decompress
-    parts: tuple[list, ...] = ([], [], [], [])
+    heads, views = [np.zeros((4, 0), np.int64)], []
     for data in map(expand, packed):
         n = int(np.frombuffer(data, "<i8", 1)[0])
-        for part, kind, offset, count in zip(parts, ("<i8", "<u4", "<u4", "u1"), (8, 8 + 8 * n, 8 + 12 * n, 8 + 16 * n), (n, n, n, -1), strict=True):
-            part.append(np.frombuffer(data, kind, count, offset) if n else np.zeros(0, kind))
-    docs, at, sizes, data = (np.concatenate(part) for part in parts)
-    order = np.lexsort((at, docs))
-    sizes = sizes.astype(np.int64)
-    starts = np.cumsum(sizes) - sizes
+        docs, marks = np.frombuffer(data, "<i8", 2 * n, 8).reshape(2, n)
+        at, sizes = np.frombuffer(data, "<u4", 2 * n, 8 + 16 * n).reshape(2, n).astype(np.int64)
+        heads.append(np.stack([np.cumsum(docs), marks, at, sizes]))
+        ends = 8 + 24 * n + np.cumsum(sizes)
+        view = memoryview(data)
+        views += [view[b - size : b] for b, size in zip(ends.tolist(), sizes.tolist(), strict=True)]
+    docs, marks, at, sizes = np.concatenate(heads, axis=1)
+    order = np.lexsort((at, marks, docs))
+    texts = b"".join([views[i] for i in order.tolist()])
     offsets = np.append(0, np.cumsum(sizes[order]))
-    view = memoryview(data)
-    texts = b"".join([view[a : a + n] for a, n in zip(starts[order].tolist(), sizes[order].tolist(), strict=True)])
-    return Runs(docs[order], at[order].astype(np.int64), Texts(range(len(order)), np.frombuffer(texts, np.uint8), offsets))
+    return Runs(docs[order], marks[order], at[order], Texts(range(len(order)), np.frombuffer(texts, np.uint8), offsets))
 
 
 def batches_of(runs: Runs, limit: int = 1 << 20) -> Iterator[tuple[int, Runs]]:
@@ -127,54 +128,75 @@ def batches_of(runs: Runs, limit: int = 1 << 20) -> Iterator[tuple[int, Runs]]:
         end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + limit, "right")) - 1)
         low = offsets[begin]
         texts = Texts(range(begin, end), runs.texts.data[low : offsets[end]], offsets[begin : end + 1] - low)
-        yield begin, Runs(runs.docs[begin:end], runs.at[begin:end], texts)
+        yield begin, Runs(runs.docs[begin:end], runs.marks[begin:end], runs.at[begin:end], texts)
         begin = end
 
 
 def flagged_spans(flags: np.ndarray, owner: np.ndarray, offset: np.ndarray, runs: Runs, width: int) -> np.ndarray:
-    """Doc_id, first and last + 1 unit of every stretch of flagged windows; owner and offset place each window in its run."""
+    """Document, first and last + 1 unit of every stretch of flagged windows; owner and offset place each window in its run."""
     joined = flags[1:] & flags[:-1] & (owner[1:] == owner[:-1])
     begins = np.flatnonzero(flags & ~np.append(False, joined))
     ends = np.flatnonzero(flags & ~np.append(joined, False))
-    at = runs.at[owner[begins]]
-    return np.stack([runs.docs[owner[begins]], at + offset[begins], at + offset[ends] + width])
+    run = owner[begins]
+    at = runs.at[run]
+    return np.stack([runs.docs[run], runs.marks[run], at + offset[begins], at + offset[ends] + width])
+
+
+def keyed_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Every row of `docs` as `row`, with its document's key and its `copy` number among equal rows, and the bytes of all texts.
+
+    A null doc_id counts as smaller than all others.  The key holds a checksum of the text where any doc_id
+    repeats; rows that share both have one key and are numbered from 1.
+    """
+    doc_key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    sizes = docs.groupBy(doc_key.alias("k")).agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
+    most, total = sizes.agg(F.max("n"), F.sum("bytes")).first()
+    repeats = (most or 0) > 1
+    text_key = F.xxhash64("text") if repeats else F.lit(0).cast("long")
+    keyed = docs.select(F.struct("*").alias("row"), doc_key.alias(KEY[0]), text_key.alias(KEY[1]))
+    copy = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY)) if repeats else F.lit(1)
+    return keyed.withColumn("copy", copy), total or 0
 
 
 def repeated_spans(
-    docs: DataFrame, width: int, units_of: Callable[[Texts], Units], find: Callable[[Runs], Iterator[np.ndarray]], earlier_in_document: bool
+    keyed: DataFrame,
+    total: int,
+    strings_of: Callable[[Texts], Iterator[tuple[np.ndarray, Strings]]],
+    find: Callable[[Runs], Iterator[np.ndarray]],
+    earlier_in_document: bool,
 ) -> DataFrame:
-    """Doc_id, start and stop (in units) of the stretches of each document that repeat earlier windows.
+    """Document key, start and stop (in units) of the stretches of each document that repeat earlier windows.
 
-    `find` yields these for the packed strings of one bucket, which hold about eight MB of the corpus's
-    text.  With `earlier_in_document` a window also repeats an equal one further up in its own document.
-    A null doc_id counts as smaller than all others.
+    `keyed` and `total` come from `keyed_texts`.  `strings_of` cuts a slice of texts into packed strings, each part
+    with the bytes that it refers to.  `find` yields the stretches for the packed strings of one bucket, which hold
+    about `BUCKET_TEXT` bytes of the corpus's text.  With `earlier_in_document` a window also repeats an equal one
+    further up in its own document.
     """
-    plain = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text").where(F.length("text") > 0)
-    total = plain.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_TEXT)
+    plain = keyed.where("copy = 1").select(*KEY, F.col("row.text").alias("text")).where(F.length("text") > 0)
+    buckets = max(int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_TEXT)
 
     def deal(batch: pa.RecordBatch) -> Iterator[dict]:
-        ids = batch.column("doc_id").to_numpy()
+        keys = [batch.column(name).to_numpy() for name in KEY]
         for texts in slices(batch.column("text"), SLICE_BYTES):
-            part = ids[texts.rows.start : texts.rows.stop]
-            for bucket, packed, spans in _pack(texts, units_of(texts), part, width, buckets, earlier_in_document):
-                yield {"bucket": [bucket], "packed": [packed], "spans": [spans]}
+            docs, marks = (key[texts.rows.start : texts.rows.stop] for key in keys)
+            for data, strings in strings_of(texts):
+                for bucket, packed, spans in _pack(data, strings, docs, marks, buckets, earlier_in_document):
+                    yield {"bucket": [bucket], "packed": [packed], "spans": [spans]}
 
     def repeats(table: pa.Table) -> pa.Table:
         expand = zstandard.ZstdDecompressor().decompress
-        spans = [np.frombuffer(expand(x), "<i8").reshape(3, -1) for x in table["spans"].to_pylist()]
-        spans += find(_unpack(table["packed"].to_pylist()))
-        return pa.table(dict(zip(("doc_id", "start", "stop"), np.concatenate(spans, axis=1).astype(np.int64), strict=True)))
+        spans = [np.frombuffer(expand(x.as_py()), "<i8").reshape(4, -1) for x in table["spans"]]
+        spans += find(_unpack(x.as_py() for x in table["packed"]))
+        return pa.table(dict(zip((*KEY, "start", "stop"), np.concatenate(spans, axis=1).astype(np.int64), strict=True)))
 
     dealt = map_batches(plain, deal, "bucket int, packed binary, spans binary")
-    return dealt.groupBy("bucket").applyInArrow(repeats, "doc_id long, start long, stop long")
+    return dealt.groupBy("bucket").applyInArrow(repeats, f"{KEY[0]} long, {KEY[1]} long, start long, stop long")
 
 
-def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """The rows of `docs` with `spans`: the merged stretches of their document in order, as starts and stops in turn."""
-    by_doc = spans.groupBy(F.col("doc_id").alias("span_doc")).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
-    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    return docs.drop("spans", "span_doc").join(by_doc, key == F.col("span_doc"), "left").drop("span_doc")
+def with_spans(keyed: DataFrame, spans: DataFrame) -> DataFrame:
+    """`row` and `copy` of every keyed row with `spans`: the stretches of its document in order."""
+    by_doc = spans.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    return keyed.join(by_doc, list(KEY), "left").select("row", "copy", "spans")
 
 
 def merged(spans: list[dict] | None) -> list[tuple[int, int]]:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import itertools
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from series_catalog.llm import components, jaccard_join, repeated_bytes, repeated_windows
+from series_catalog.llm.text_arrays import Texts, parts_of
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -64,8 +66,52 @@ def test_repeated_strings_are_those_that_start_earlier(documents, texts):
 
 
 def test_cut_texts_keep_their_columns(documents):
-    cut = repeated_bytes.without_repeated_strings(documents.withColumnRenamed("spans", "cut_text"))
-    assert {row.doc_id: row.text for row in cut.collect()}[130] == ""
+    marked = documents.selectExpr("*", "doc_id as cut_text", "'a' as span_doc", "1 as row", "2 as copy", "3 as doc_key")
+    cut = repeated_bytes.without_repeated_strings(marked)
+    assert cut.columns == marked.columns
+    assert {row.doc_id: (row.text, row.cut_text, row.span_doc, row.row) for row in cut.collect()}[130] == ("", 130, "a", 1)
+
+
+def test_rows_that_share_a_doc_id_keep_one_copy_of_every_text(spark, texts):
+    # Made-up rows: one row twice, two different texts and two equal ones without a doc_id, one doc_id with two texts.
+    one, two, three, four = (texts[i][:900] for i in (132, 131, 12, 20))
+    rows = [(1, one), (1, one), (None, two[:500]), (None, three), (None, four), (None, four), (5, one), (5, "short"), (5, "short"), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    left = [(row.doc_id, row.text) for row in repeated_bytes.without_repeated_strings(docs).collect()]
+    assert len(left) == len(rows)
+    assert sorted(text for i, text in left if i == 1) == ["", one]
+    assert sorted(text for i, text in left if i is None) == sorted(["", two[:3], three, four])
+    assert sorted(text for i, text in left if i == 5) == ["", "short", "short"]
+    passages = {(row.doc_id, row.n_words, row.n_removed) for row in repeated_windows.without_repeated_passages(docs).collect()}
+    words = len(one.split())
+    assert {(1, words, 0), (5, words, words), (5, 1, 0), (6, 0, 0), (None, len(four.split()), 0)} <= passages
+
+
+def test_long_texts_are_dealt_in_bounded_memory():
+    rng = np.random.default_rng(3)
+    alphabet = np.frombuffer(b"etaoinshrdlu \n", np.uint8)
+    text = alphabet[rng.integers(0, len(alphabet), 50_000_000)]
+    one = Texts(range(1), text, np.array([0, len(text)]))
+    for strings_of, width in ((repeated_bytes._byte_strings, 100), (repeated_windows._word_strings, 13)):
+        tracemalloc.start()
+        windows = 0
+        for _, strings in strings_of(one):
+            windows += int((strings.units - width + 1).sum())
+        assert tracemalloc.get_traced_memory()[1] < 150_000_000
+        tracemalloc.stop()
+        units = len(text) if width == 100 else len(text.tobytes().split())
+        assert windows == units - width + 1
+
+
+def test_parts_of_a_long_text_hold_every_window():
+    text = b" ".join([b"w%d" % k for k in range(3000)] + [b"x" * 5000] + [b"v%d" % k for k in range(50)])
+    one = Texts(range(1), np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+    seen = set()
+    for part, found, number in parts_of(one, 1000, 12):
+        own = [part.data[a:b].tobytes() for a, b in zip(found.starts, found.ends, strict=True)]
+        assert own == text.split()[number : number + len(own)]
+        seen |= set(range(number, number + len(own) - 12))
+    assert seen == set(range(3051 - 12))
 
 
 def test_suffix_family_knows_all_earlier_batches():
