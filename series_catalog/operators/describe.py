@@ -48,13 +48,11 @@ def labelled_lines(lines: DataFrame) -> DataFrame:
 
 
 def leading_block(lines: DataFrame) -> DataFrame:
-    """Lines before the first line of their table whose ``col_name`` starts with ``#``."""
-    first_hash = F.min(F.when(F.col("col_name").startswith("#"), F.col("row_pos"))).over(
-        Window.partitionBy(*TABLE_KEY)
-    )
-    return lines.withColumn("_first_hash", first_hash).where(
-        F.col("_first_hash").isNull() | (F.col("row_pos") < F.col("_first_hash"))
-    ).drop("_first_hash")
+    """Lines before the first marker of their table; a column whose own name starts with ``#`` stays in."""
+    first_marker = F.min(F.when(is_marker(), F.col("row_pos"))).over(Window.partitionBy(*TABLE_KEY))
+    return lines.withColumn("_first_marker", first_marker).where(
+        F.col("_first_marker").isNull() | (F.col("row_pos") < F.col("_first_marker"))
+    ).drop("_first_marker")
 
 
 def attribute_lines(labelled: DataFrame) -> DataFrame:

@@ -173,11 +173,14 @@ def test_one_period_with_a_text_tie_breaker_is_cut_into_even_segments(spark):
     amounts = [r[5] for r in sorted(rows)]
     expected = [sum(amounts[max(0, i - 4) : i + 1]) for i in range(len(rows))]
     df.createOrReplaceTempView("one_busy_period")
-    for out in (
-        rolling.rolling_rows(df, keys, order, "amt", "s", policy=policy),
-        rolling.trailing_sum_sql(spark, "one_busy_period", keys, order, "amt", "s", policy=policy),
-    ):
-        assert [r["s"] for r in out.orderBy("file", "line").collect()] == expected
+    try:
+        for out in (
+            rolling.rolling_rows(df, keys, order, "amt", "s", policy=policy),
+            rolling.trailing_sum_sql(spark, "one_busy_period", keys, order, "amt", "s", policy=policy),
+        ):
+            assert [r["s"] for r in out.orderBy("file", "line").collect()] == expected
+    finally:
+        spark.catalog.dropTempView("one_busy_period")
 
 
 def test_split_plan_equals_single_window_at_larger_scale(spark, data_root):
