@@ -6,13 +6,14 @@ import hashlib
 import os
 import zlib
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from series_catalog.llm import compression_score, contained_items, id_files, jaccard_join, merge_automaton, repeated_bytes, repeated_windows, rule_cascade, toxic_grammar, url_rules
+from series_catalog.llm import compression_score, contained_items, id_files, jaccard_join, merge_automaton, repeated_bytes, repeated_windows, rule_cascade, spelling, toxic_grammar, url_rules, warc_files, whitening
 from series_catalog.llm.labelled import labelled_sample
 from series_catalog.llm.token_ids import library_encoder
-from series_catalog.session import scratch_dir
+from series_catalog.session import freeze, scratch_dir
 from series_catalog.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -108,3 +109,56 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies: four-word shingle sets that share 85 % of their union, and what these lead to."""
     return jaccard_join.similar_documents(read_table(spark, data_dir, "documents"), jaccard_join.Rule(width=4, percent=85))
+
+
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Words of at least five letters that occur three times or more in `docs`, each with its most frequent neighbour one edit away."""
+    words = spelling.count_words(docs).where((F.length("word") >= 5) & (F.col("n") >= 3))
+    return spelling.group_spellings(freeze(words))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding on its 16 main components, scaled to variance 1 over the distinct vectors.
+
+    Entries are rounded down to 64ths and counted from 1,000,000 below zero, so that sums are exact.  Left out are vectors
+    that are null, empty, of another length than most, or with an entry that is null or not below 1e15 in size.  Deviation is
+    the squared distance from the mean times n^2; null where that exceeds a long.
+    """
+    entries = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    usable = F.forall("embedding", lambda c: c.isNotNull() & (F.abs(c) < 1e15)) & (F.size("embedding") > 0)
+    rows = read_table(spark, data_dir, "embeddings").where(usable).select(entries.alias("vector"), F.col("vec_id").cast("long").alias("vec_id"))
+    widths = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
+    rows = rows.where(F.size("vector") == (widths.width if widths else 0))
+    stored = scratch_dir(spark, "vectors")
+    rows.select("vector").distinct().write.parquet(stored)
+    distinct = spark.read.schema("vector array<long>").parquet(stored)
+    model = whitening.fit_whitening(distinct)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+
+    def deviation(vectors: np.ndarray) -> list[int | None]:
+        off = vectors * model.n - model.sums
+        fits = (off.astype(float) ** 2).sum(axis=1) < 9e18
+        return [value if fit else None for value, fit in zip((off**2).sum(axis=1).tolist(), fits.tolist(), strict=True)]
+
+    shares = F.array(*[F.lit(float(variance / model.total)) for variance in model.variances])
+    return (
+        whitening.whitened_rows(rows, model, deviation)
+        .select("vec_id", F.posexplode("whitened").alias("at", "whitened"), F.col("described").alias("deviation"))
+        .select(
+            "vec_id",
+            (F.col("at") + 1).alias("component"),
+            F.lit(model.n).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            shares[F.col("at")].alias("explained"),
+            F.lit(whitening.identity_error(distinct, model)).alias("identity_error"),
+        )
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every crawled page to WARC archives, equal payloads once, then list the records as read back from them."""
+    files = warc_files.write_archives(read_table(spark, data_dir, "pages"), scratch_dir(spark, "archives"))
+    records = warc_files.read_archives(files).where("kind <> 'gap'")
+    return records.select("page_id", "payload_bytes", "payload_digest", F.col("kind").alias("record_type"), "refers_to")

@@ -9,6 +9,7 @@ return; no multi-byte character contains such a byte.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -188,6 +189,14 @@ def _array(values: object, kind: pa.DataType) -> pa.Array:
     return values if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: a worker stays after its task, beside those of other stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in the GNU library
+    if trim:
+        trim(0)
+
+
 def map_batches(df: DataFrame, compute: Callable[[pa.RecordBatch], Iterator[dict]], schema: str) -> DataFrame:
     """Rows of `schema` that `compute` yields, as dicts of columns, for each Arrow batch of `df`."""
     spark_schema = StructType.fromDDL(schema)
@@ -197,5 +206,6 @@ def map_batches(df: DataFrame, compute: Callable[[pa.RecordBatch], Iterator[dict
         for batch in batches:
             for columns in compute(batch):
                 yield pa.RecordBatch.from_arrays([_array(columns[field.name], field.type) for field in arrow_schema], names=arrow_schema.names)
+            give_back_memory()
 
     return df.mapInArrow(run, spark_schema)

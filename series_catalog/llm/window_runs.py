@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from series_catalog.llm.text_arrays import Texts, map_batches, mix, slices
+from series_catalog.llm.text_arrays import Texts, give_back_memory, map_batches, mix, slices
 
 SLICE_BYTES = 1 << 21
 BUCKET_TEXT = 4 << 20
@@ -187,7 +187,9 @@ def repeated_spans(
         expand = zstandard.ZstdDecompressor().decompress
         spans = [np.frombuffer(expand(x.as_py()), "<i8").reshape(4, -1) for x in table["spans"]]
         spans += find(_unpack(x.as_py() for x in table["packed"]))
-        return pa.table(dict(zip((*KEY, "start", "stop"), np.concatenate(spans, axis=1).astype(np.int64), strict=True)))
+        found = np.concatenate(spans, axis=1).astype(np.int64)
+        give_back_memory()
+        return pa.table(dict(zip((*KEY, "start", "stop"), found, strict=True)))
 
     dealt = map_batches(plain, deal, "bucket int, packed binary, spans binary")
     return dealt.groupBy("bucket").applyInArrow(repeats, f"{KEY[0]} long, {KEY[1]} long, start long, stop long")
