@@ -2,7 +2,8 @@
 
 * :func:`running_total` -- each row's total since the start of its series and of its year;
 * :func:`source_files` -- for each row the latest file that carried its series before it was loaded;
-* :func:`resent_files` -- delivered files that repeat an earlier one.
+* :func:`resent_files` -- delivered files that repeat an earlier one;
+* :func:`five_month_quantiles` -- median, 95th percentile and distinct amounts over five months.
 """
 
 from __future__ import annotations
@@ -10,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from series_catalog.operators import feed, resent
+from series_catalog.operators import feed, resent, sketches
 from series_catalog.operators.rolling import DEFAULT_POLICY, HotSeriesPolicy
 from series_catalog.operators.running import Running, running_values
-from series_catalog.plans.amount_series import AMOUNT_COLUMNS, SERIES_KEYS, SERIES_ORDER
+from series_catalog.plans.amount_series import AMOUNT_COLUMNS, RESTATEMENT_CUTOFF, SERIES_KEYS, SERIES_ORDER, load_time
+from series_catalog.session import scratch_dir
 from series_catalog.sources.tables import amounts, read_table
 
 EXACT_AMOUNT = "decimal(20,2)"
@@ -59,6 +61,19 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("file_name", "original_file", "arrived_at", "n_lines")
 
 
+def five_month_quantiles(spark: SparkSession, data_dir: str, cutoff: str = RESTATEMENT_CUTOFF) -> DataFrame:
+    """Quantiles and distinct amounts of every series over five months, from monthly summaries stored in two loads.
+
+    Rows loaded before ``cutoff`` come first; later ones then change the summaries of their own months alone.
+    """
+    path = scratch_dir(spark, "summaries")
+    rows = amounts(spark, data_dir)
+    early = F.col("loaded_at") < load_time(cutoff)
+    for load in (early, ~early):
+        sketches.add_rows(spark, path, rows.where(load).select(*SERIES_KEYS, "period", "local_amt"), SERIES_KEYS, "period", "local_amt")
+    return sketches.frame_statistics(spark.read.parquet(path), SERIES_KEYS)
+
+
 # The same results in SQL (DuckDB dialect) over amounts and series_lines.
 RUNNING_TOTAL_SQL = """
 SELECT rec_id, period, func_id, country_cd, local_amt,

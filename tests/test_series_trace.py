@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duckdb_frame
-from series_catalog.operators import resent
+from series_catalog.operators import resent, sketches
 from series_catalog.operators.rolling import HotSeriesPolicy
 from series_catalog.plans import series_trace as T
+from series_catalog.session import scratch_dir
 
 SMALL = HotSeriesPolicy(min_rows=300, segment_rows=100)
 CASES = [(T.running_total, T.RUNNING_TOTAL_SQL), (T.source_files, T.SOURCE_FILES_SQL), (T.resent_files, T.RESENT_FILES_SQL)]
@@ -52,3 +54,41 @@ def test_files_that_share_a_fingerprint_by_chance_are_told_apart(spark):
     for fingerprint in (None, F.lit(1)):
         found = resent.resent_files(frame, fingerprint).collect()
         assert {(row.file_name, row.original_file) for row in found} == expected and len(found) == 3
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_quantiles_keep_to_their_bounds(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    found = T.five_month_quantiles(spark, d).toPandas()
+    exact = duckdb_frame(
+        """WITH r AS (SELECT func_id, country_cd, date_trunc('month', period) AS month, local_amt FROM amounts
+                      WHERE period IS NOT NULL AND local_amt IS NOT NULL),
+                m AS (SELECT DISTINCT func_id, country_cd, month FROM r)
+           SELECT m.*, list(local_amt) AS amounts FROM m JOIN r ON r.func_id IS NOT DISTINCT FROM m.func_id
+             AND r.country_cd IS NOT DISTINCT FROM m.country_cd AND r.month BETWEEN m.month - INTERVAL 4 MONTH AND m.month
+           GROUP BY ALL""", d, ["amounts"])
+    def series(row):
+        return tuple(None if pd.isna(x) else int(x) for x in (row.func_id, row.country_cd)), str(row.month)[:10]
+
+    frames = {series(row): row.amounts for row in exact.itertuples()}
+    assert len(found) == len(frames)
+    for row in found.itertuples():
+        amounts = frames[series(row)]
+        n = len(amounts)
+        assert row.n_amounts == n and row.median_amt in amounts and row.p95_amt in amounts
+        assert sum(amounts < row.median_amt) <= 0.51 * n and sum(amounts > row.median_amt) <= 0.51 * n
+        assert sum(amounts < row.p95_amt) <= 0.96 * n and sum(amounts > row.p95_amt) <= 0.06 * n
+        assert abs(row.n_distinct - len(set(amounts))) <= max(1, 0.05 * len(set(amounts)))
+
+
+def test_late_rows_change_only_their_months(spark):
+    rows = spark.range(4000).selectExpr("cast(id % 3 as int) k", "make_date(2020, cast(1 + id % 12 as int), 5) p", "cast(id as double) v")
+    path = scratch_dir(spark, "months")
+    sketches.add_rows(spark, path, rows, ["k"], "p", "v")
+    before = {row.month_no: row.n for row in spark.read.parquet(path).groupBy("month_no").agg(F.sum("n").alias("n")).collect()}
+    files = set(spark.read.parquet(path).inputFiles())
+    sketches.add_rows(spark, path, rows.where("month(p) = 3"), ["k"], "p", "v")
+    after = {row.month_no: row.n for row in spark.read.parquet(path).groupBy("month_no").agg(F.sum("n").alias("n")).collect()}
+    assert after == {month: n * (2 if month % 12 == 3 else 1) for month, n in before.items()}
+    march = 2020 * 12 + 3
+    assert {name.split("month_no=")[1][:5] for name in files ^ set(spark.read.parquet(path).inputFiles())} == {str(march)}
