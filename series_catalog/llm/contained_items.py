@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from series_catalog.llm.text_arrays import SpanHasher, Texts, map_batches, sequence_hashes, shingles, slices, words
+from series_catalog.llm.text_arrays import SpanHasher, Texts, give_back_memory, map_batches, sequence_hashes, shingles, slices, words
 
 WIDTH = 5
 HASHES = 32
@@ -198,6 +198,7 @@ def without_items(docs: DataFrame, items: DataFrame, least: float = 0.8) -> Data
                 for texts in slices(pc.utf8_lower(batch.column("text"))):
                     clean[[texts.rows[doc] for doc, _, _ in find_items(texts, shared.value, least)]] = False
                 yield batch.filter(pa.array(clean))
+                give_back_memory()
 
         docs = docs.mapInArrow(keep, docs.schema)
     return docs

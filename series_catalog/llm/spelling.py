@@ -28,6 +28,11 @@ MOST_COUNTED = 500_000
 BUCKET_ROWS = 50_000
 
 
+def lowered(word: str) -> str:
+    """The word with A to Z lower-cased, and no other letter."""
+    return word.lower() if word.isascii() else word.translate(LOWER)
+
+
 def parts_at_gaps(text: str, size: int = PART_CHARACTERS) -> Iterator[str]:
     """The text in parts of about `size` characters that cut no run of letters."""
     begin = 0
@@ -45,17 +50,17 @@ def count_words(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[str] = Counter()
 
-        def lowered() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({"word": pa.array([word.translate(LOWER) for word in found], pa.string()), "n": pa.array(found.values(), pa.int64())})
+        def counts() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"word": pa.array(map(lowered, found), pa.string()), "n": pa.array(found.values(), pa.int64())})
 
         for batch in batches:
             for text in batch.column("text"):
                 for part in parts_at_gaps(text.as_py() or ""):
                     found.update(RUN.findall(part))
                 if len(found) > MOST_COUNTED:
-                    yield lowered()
+                    yield counts()
                     found.clear()
-        yield lowered()
+        yield counts()
         del found
         give_back_memory()
 
