@@ -31,7 +31,8 @@ MATCH_BYTES = 100
 GRAM_BYTES = 16
 BATCH_SUFFIXES = 1 << 19
 BLOCK_WINDOWS = 1 << 16
-PART_WINDOWS = 1 << 22
+PART_WINDOWS = 1 << 23
+SLICE_BYTES = 1 << 23
 
 
 class SuffixFamily:
@@ -144,7 +145,7 @@ def cut_texts(docs: DataFrame, describe: Callable[[bytes, list[tuple[int, int]]]
                 rows.append(describe(text, [(0, len(text))] if again else merged(spans[at].as_py())))
         yield {"row": row} | {name: [row[k] for row in rows] for k, name in enumerate(names)}
 
-    found = repeated_spans(keyed, total, _byte_strings, _earlier_matches, earlier_in_document=True)
+    found = repeated_spans(keyed, total, _byte_strings, _earlier_matches, earlier_in_document=True, slice_bytes=SLICE_BYTES)
     return map_batches(with_spans(keyed, found), cut, f"row {docs.schema.simpleString()}, {columns}")
 
 

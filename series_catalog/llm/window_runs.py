@@ -164,20 +164,21 @@ def repeated_spans(
     strings_of: Callable[[Texts], Iterator[tuple[np.ndarray, Strings]]],
     find: Callable[[Runs], Iterator[np.ndarray]],
     earlier_in_document: bool,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Document key, start and stop (in units) of the stretches of each document that repeat earlier windows.
 
     `keyed` and `total` come from `keyed_texts`.  `strings_of` cuts a slice of texts into packed strings, each part
     with the bytes that it refers to.  `find` yields the stretches for the packed strings of one bucket, which hold
     about `BUCKET_TEXT` bytes of the corpus's text.  With `earlier_in_document` a window also repeats an equal one
-    further up in its own document.
+    further up in its own document.  Larger slices of `slice_bytes` make fewer, better compressed strings.
     """
     plain = keyed.where("copy = 1").select(*KEY, F.col("row.text").alias("text")).where(F.length("text") > 0)
     buckets = max(int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_TEXT)
 
     def deal(batch: pa.RecordBatch) -> Iterator[dict]:
         keys = [batch.column(name).to_numpy() for name in KEY]
-        for texts in slices(batch.column("text"), SLICE_BYTES):
+        for texts in slices(batch.column("text"), slice_bytes):
             docs, marks = (key[texts.rows.start : texts.rows.stop] for key in keys)
             for data, strings in strings_of(texts):
                 for bucket, packed, spans in _pack(data, strings, docs, marks, buckets, earlier_in_document):
