@@ -168,7 +168,7 @@ def read_id_files(files: DataFrame, describe: Callable[[np.ndarray], tuple], col
     """One row per document of the files that `write_id_files` lists, read back from them.
 
     Gives doc_id, start (the ids of all documents before it), n_tokens and the `columns` (a DDL
-    list) that `describe` makes of the document's ids.  Documents are read in groups of about a block.
+    list) that `describe` makes of the document's ids.  Every file is read by a task of its own, in groups of about a block.
     """
     schema = f"doc_id long, start long, n_tokens long, {columns}"
     names = [field.name for field in StructType.fromDDL(columns)]
@@ -192,4 +192,5 @@ def read_id_files(files: DataFrame, describe: Callable[[np.ndarray], tuple], col
                     }
                     at = stop
 
-    return map_batches(files.select("path", "start").repartition("path"), read, schema)
+    # A given number of ranges is kept; ranges by key alone would be merged, as the list itself is tiny.
+    return map_batches(files.select("path", "start").repartitionByRange(max(1, files.count()), "start"), read, schema)

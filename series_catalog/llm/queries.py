@@ -86,7 +86,7 @@ def scored_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     sample = labelled_sample(docs, read_table(spark, data_dir, "labels"), "toxic", ~held_out(F.col("doc_id")))
     score = F.col("toxicity_score")
-    return toxic_grammar.score_toxicity(docs, toxic_grammar.learn_insults(sample)).select(
+    return toxic_grammar.score_toxicity(docs, toxic_grammar.fit_toxicity(sample)).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"), (score >= 0.7).cast("int").alias("predicted")
     )
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 SAMPLE_ROWS = 2000
+REPEATS = 20
+SHORTEST = 0.002
 
 
 class Rule(NamedTuple):
@@ -113,25 +115,38 @@ def text_rules() -> list[Rule]:
     ]
 
 
-def order_rules(docs: DataFrame, rules: Sequence[Rule], sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """The rules by falling share of rejected documents per second of evaluation, both taken from a sample.
+def sampled(docs: DataFrame, rows: int = SAMPLE_ROWS, seed: int = 11) -> DataFrame:
+    """About `rows` rows from all over `docs`; all of them where there are no more."""
+    total = docs.count()
+    return docs if total <= rows else docs.sample(rows / total, seed)
 
-    The sample is at most `sample_rows` rows.  It sets only the order, and so the cost: a
-    document passes if no rule rejects it, in any order.
+
+def seconds_of(sample: DataFrame, value: Column) -> float:
+    """The shorter of two times that `value` takes over all rows of a sample, each row `REPEATS` times, and the job around it."""
+    repeated = sample.withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(REPEATS))))
+    times = []
+    for _ in range(2):
+        began = time.perf_counter()
+        repeated.agg(F.count(F.when(value, 1))).first()
+        times.append(time.perf_counter() - began)
+    return min(times)
+
+
+def order_rules(sample: DataFrame, rules: Sequence[Rule]) -> list[Rule]:
+    """The rules by falling share of rejected documents per second of evaluation, both measured on `sample`.
+
+    A rule's time is what it adds to a job that evaluates nothing.  The sample sets only the order, and so the
+    cost: a document passes if no rule rejects it, in any order.
     """
-    sample = docs.limit(sample_rows).cache()
-    ranked = []
+    sample = sample.cache()
     try:
-        sample.count()
-        for rule in rules:
-            measure = sample.agg(F.avg(F.when(rule.rejects, 1).otherwise(0)))
-            share = measure.first()[0] or 0.0
-            began = time.perf_counter()
-            measure.first()
-            ranked.append((share / (time.perf_counter() - began), rule))
+        shares = sample.agg(F.count("*"), *(F.avg(F.when(rule.rejects, 1).otherwise(0)) for rule in rules)).first()[1:]
+        idle = seconds_of(sample, F.col("turn") < 0)
+        costs = [max(SHORTEST, seconds_of(sample, rule.rejects) - idle) for rule in rules]
     finally:
         sample.unpersist()
-    return [rule for _, rule in sorted(ranked, key=lambda x: -x[0])]
+    ranked = sorted(zip(shares, costs, rules, strict=True), key=lambda x: -(x[0] or 0.0) / x[1])
+    return [rule for _, _, rule in ranked]
 
 
 def failed_rule(rules: Sequence[Rule]) -> Column:
@@ -147,11 +162,12 @@ def judge_texts(docs: DataFrame) -> DataFrame:
 
     `docs` has doc_id and text; other columns are ignored and repeated rows are judged each for
     itself.  Documents of under 50 words, or with more than half of their words in repeated
-    three-word windows, fail before the cascade; so do null and empty texts.
+    three-word windows, fail before the cascade; so do null and empty texts.  Where several rules reject a
+    document, failed_rule names the one that was tried first, which measured times decide.
     """
     counted = with_text_counts(docs)
-    rules = order_rules(counted, text_rules())
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    rules = order_rules(with_text_counts(sampled(docs.select("doc_id", "text"))).where(~base), text_rules())
     judged = counted.withColumn("base_failed", base).withColumn(
         "failed_rule", F.when(~F.col("base_failed"), failed_rule(rules))
     )

@@ -1,13 +1,14 @@
 """Toxicity of texts by a weighted finite-state grammar over clauses.
 
 Every word of a clause becomes a symbol: insult, threat, target, negation, report or
-other.  Small transducers each follow one aspect: whether a target is near, whether a
-negation reaches this far, whether the clause reports what someone said.  Their product is
-one transducer that weighs each insult or threat by what surrounds it.  A text's score
-grows with the weight of all its matched clauses, so one harsh word proves little.
+other.  Small transducers each follow one aspect: whether a target was named, whether a
+negation reaches this far, whether the clause reports what someone said.  A last one reads
+what they emit, waits for a target that may still follow, and weighs each insult or threat.
+Their composition is one table that goes through a clause once.
 
 The insults are learned from labelled texts, as whole words and as word stems; the other
-classes are short closed lists in English, German, French and Spanish.
+classes are short closed lists in English, German, French and Spanish.  A logistic curve
+fitted to the same texts turns the weight of all matched clauses into a score.
 """
 
 from __future__ import annotations
@@ -17,20 +18,23 @@ import itertools
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from series_catalog.llm.labelled import LabelledText, without_copies
+from series_catalog.llm.labelled import LabelledText, Logistic, fit_logistic, without_copies
 from series_catalog.llm.text_arrays import map_batches, slices
 
 TOKEN = re.compile(r"[^\W\d_]+|[.!?;:\n]")
-INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER, END = b"ITGNRo."
+INSULT, THREAT, TARGET, OBJECT, NEGATION, REPORT, OTHER, END = b"ITGONRo."
 # Closed classes of words in the four languages.
 WORDS = {
-    TARGET: "you your they them he she him her these those people du dich ihr euch sie tu toi vous ils elles vosotros ellos ellas usted",
+    TARGET: "you your they he she her these those people du ihr sie tu vous ils elles vosotros ellos ellas usted",
+    OBJECT: "them him dich euch ihn ihnen te toi os",
     NEGATION: "not no never neither nicht kein keine nie pas jamais aucun nunca ni tampoco",
     REPORT: "said says told called wrote quote sagte sagt schrieb dit disait dijo dice escribió",
     THREAT: "kill hurt destroy shoot töten umbringen tuer frapper matar golpear",
@@ -72,33 +76,60 @@ def learn_insults(sample: list[LabelledText]) -> dict[str, float]:
     return known | {stem: weight for stem, weight in telling(stems, sizes, LEAST_STEM_SHARE).items() if members[stem] >= LEAST_WORDS}
 
 
-def near(symbol: int, reach: int, inside: float, outside: float) -> tuple:
-    """A transducer that weighs insults and threats by whether `symbol` came at most `reach` words before."""
+class Harm(NamedTuple):
+    """Weights of an insult or threat: aimed at someone, at nobody, and what a negation or a report leaves of either."""
 
-    def step(state: int, read: int) -> tuple[int, float]:
-        return (reach if read == symbol else max(0, state - 1)), (inside if state else outside)
+    aimed: float
+    alone: float
+    denied: float
+    reported: float
 
-    return 0, step
 
+HARMS = {INSULT: Harm(1.0, 0.7, 0.4, 0.7), THREAT: Harm(2.0, 0.0, 0.1, 0.4)}
+WORDS_AFTER = 3
+
+
+def near(symbols: tuple[int, ...], reach: int) -> Callable[[int, int], tuple[int, bool]]:
+    """A transducer that emits whether one of `symbols` came at most `reach` words before."""
+    return lambda state, read: (reach if read in symbols else max(0, state - 1), state > 0)
 
-def compose(transducers: list[tuple]) -> dict[tuple, tuple[tuple, float]]:
-    """The product of transducers as one table: (states, symbol) to next states and the product of weights."""
-    start = tuple(first for first, _ in transducers)
-    table, waiting = {}, [start]
-    while waiting:
-        states = waiting.pop()
-        for symbol in (INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER):
-            if (states, symbol) not in table:
-                steps = [step(state, symbol) for state, (_, step) in zip(states, transducers, strict=True)]
-                after = tuple(state for state, _ in steps)
-                table[states, symbol] = after, math.prod(weight for _, weight in steps)
-                waiting.append(after)
-    return table
 
+CONTEXT = [near((TARGET, OBJECT), 6), near((OBJECT,), 3), near((NEGATION,), 2), near((REPORT,), 8)]
 
-INSULT_GRAMMAR = compose([near(TARGET, 6, 1.0, 0.9), near(NEGATION, 2, 0.5, 1.0), near(REPORT, 8, 0.7, 1.0)])
-THREAT_GRAMMAR = compose([near(NEGATION, 2, 0.2, 1.0), near(REPORT, 8, 0.5, 1.0)])
-THREAT_TARGET = re.compile(rb"T[^.]{0,2}G")
+
+def weigh(waiting: tuple[float, int] | None, read: int, named: bool, object_named: bool, denied: bool, reported: bool) -> tuple:
+    """The transducer behind `CONTEXT`: it emits the weight that each word adds to the last insult or threat.
+
+    An insult is aimed at anyone named before it.  Before a threat only an object counts, since
+    "they hurt" has a subject there.  A target up to three words later adds what was held back.
+    """
+    if read in HARMS:
+        harm = HARMS[read]
+        left = (harm.denied if denied else 1.0) * (harm.reported if reported else 1.0)
+        if named if read == INSULT else object_named:
+            return None, harm.aimed * left
+        return ((harm.aimed - harm.alone) * left, WORDS_AFTER), harm.alone * left
+    if waiting and read in (TARGET, OBJECT):
+        return None, waiting[0]
+    return ((waiting[0], waiting[1] - 1) if waiting and waiting[1] > 1 else None), 0.0
+
+
+@functools.cache
+def grammar() -> list[dict[int, tuple[int, float]]]:
+    """The composition of `CONTEXT` and `weigh`: for each state, from 0 on, the next state and the weight by symbol."""
+    numbers = {((0,) * len(CONTEXT), None): 0}
+    waiting, table = list(numbers), []
+    for states, held in waiting:
+        row = {}
+        for symbol in (INSULT, THREAT, TARGET, OBJECT, NEGATION, REPORT, OTHER):
+            after, flags = zip(*(step(state, symbol) for state, step in zip(states, CONTEXT, strict=True)), strict=True)
+            next_held, weight = weigh(held, symbol, *flags)
+            if (after, next_held) not in numbers:
+                numbers[after, next_held] = len(numbers)
+                waiting.append((after, next_held))
+            row[symbol] = numbers[after, next_held], weight
+        table.append(row)
+    return table
 
 
 class Lexicon(dict):
@@ -127,38 +158,55 @@ def shared_lexicon(insults: tuple[tuple[str, float], ...]) -> Lexicon:
     return Lexicon(dict(insults))
 
 
-def toxicity(text: str, lexicon: Lexicon) -> float:
-    """Score of a whole text from 0 to 1: 1 - exp(-weight of all matched clauses); 0 for the empty text."""
+def clause_weight(text: str, lexicon: Lexicon) -> float:
+    """Weight of all insults and threats in a text's clauses; 0 for the empty text."""
     tokens = TOKEN.findall(text.lower())
     symbols = bytes(map(lexicon.__getitem__, tokens))
-    total = 0.0
-    if INSULT in symbols:
-        at = 0
-        for clause in symbols.split(b"."):
-            if INSULT in clause:
-                states = (0, 0, 0)
-                for k, symbol in enumerate(clause):
-                    states, factor = INSULT_GRAMMAR[states, symbol]
-                    if symbol == INSULT:
-                        total += factor * lexicon.weight(tokens[at + k])
-            at += len(clause) + 1
-    if THREAT in symbols and THREAT_TARGET.search(symbols):
-        for clause in symbols.split(b"."):
-            if THREAT_TARGET.search(clause):
-                states = (0, 0)
-                for symbol in clause:
-                    states, factor = THREAT_GRAMMAR[states, symbol]
-                    total += factor * (symbol == THREAT)
-    return 1 - math.exp(-total)
-
-
-def score_toxicity(docs: DataFrame, insults: dict[str, float]) -> DataFrame:
+    total, at = 0.0, 0
+    if INSULT not in symbols and THREAT not in symbols:
+        return total
+    table = grammar()
+    for clause in symbols.split(b"."):
+        if INSULT in clause or THREAT in clause:
+            state, own = 0, 0.0
+            for k, symbol in enumerate(clause):
+                if symbol in HARMS:
+                    own = lexicon.weight(tokens[at + k]) if symbol == INSULT else 1.0
+                state, weight = table[state][symbol]
+                total += weight * own
+        at += len(clause) + 1
+    return total
+
+
+class ToxicityModel(NamedTuple):
+    """Weights of insults, and the curve from a text's clause weight to its score."""
+
+    insults: dict[str, float]
+    curve: Logistic
+
+    def scores(self, weights: list[float]) -> np.ndarray:
+        return self.curve(np.log1p(np.array(weights, float)).reshape(-1, 1))
+
+
+def fit_toxicity(sample: list[LabelledText]) -> ToxicityModel:
+    """Insults and curve from labelled texts.
+
+    Two made-up rows, a clean one without any match and a toxic one of weight 2, keep the curve rising where labels are few.
+    """
+    insults = learn_insults(sample)
+    lexicon = Lexicon(insults)
+    rows = [(clause_weight(row.text, lexicon), row.label, row.weight) for row in sample] + [(0.0, 0, 1.0), (2.0, 1, 1.0)]
+    totals, labels, weights = (np.array(x, float) for x in zip(*rows, strict=True))
+    return ToxicityModel(insults, fit_logistic(np.log1p(totals).reshape(-1, 1), labels, weights))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Doc_id and toxicity_score of every row; null texts score as empty ones, other columns are ignored."""
-    entries = tuple(sorted(insults.items()))
+    entries = tuple(sorted(model.insults.items()))
 
     def score(batch: pa.RecordBatch) -> Iterator[dict]:
         lexicon = shared_lexicon(entries)
-        scores = [toxicity(texts.text(i).decode(), lexicon) for texts in slices(batch.column("text")) for i in range(len(texts.rows))]
-        yield {"doc_id": batch.column("doc_id"), "toxicity_score": scores}
+        weights = [clause_weight(texts.text(i).decode(), lexicon) for texts in slices(batch.column("text")) for i in range(len(texts.rows))]
+        yield {"doc_id": batch.column("doc_id"), "toxicity_score": model.scores(weights)}
 
     return map_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), score, "doc_id long, toxicity_score double")

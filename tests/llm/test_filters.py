@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 import collections
+import functools
+import itertools
+import math
+import random
 import re
 
 import pytest
@@ -41,7 +45,17 @@ def test_text_counts_match_a_plain_count(documents, texts, no_documents):
         assert (row.n_words, row.word_chars, row.n_repeat_words) == (len(words), sum(map(len, words)), len(repeated))
         assert (row.n_symbols, row.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)))
         assert row.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
-        assert not (row.kept and row.base_failed)
+        n = len(words)
+        rejected = (
+            row.n_symbols > 0.1 * n
+            or (text or "").count("!") > 0.3 * n
+            or row.n_dup_lines > 0.4 * len((text or "").split("\n"))
+            or len(set(words)) < 0.3 * math.sqrt(n) * min(math.sqrt(n), 30)
+            or not 2 * n <= row.word_chars <= 15 * n
+            or not re.search(r"[^\W\d_]", text or "")
+        )
+        assert row.kept == (not row.base_failed and not rejected)
+        assert (row.failed_rule is not None) == (not row.base_failed and rejected)
     assert rule_cascade.judge_texts(no_documents).count() == 0
 
 
@@ -59,6 +73,19 @@ def test_rules_that_reject_more_come_first(spark):
     assert [rule.name for rule in rule_cascade.order_rules(docs, rules)] == ["most", "never"]
 
 
+def test_costly_rules_come_after_cheap_ones_that_reject_as_much(spark):
+    docs = spark.range(1000).withColumn("x", F.col("id") % 100)
+    slow = F.aggregate(F.sequence(F.lit(0), F.col("x") + 3000), F.lit(0).cast("long"), lambda total, i: total + i % 7)
+    rules = [rule_cascade.Rule("slow", (slow > 0) & (F.col("x") < 50)), rule_cascade.Rule("fast", F.col("x") >= 50)]
+    assert [rule.name for rule in rule_cascade.order_rules(docs, rules)] == ["fast", "slow"]
+
+
+def test_the_sample_is_bounded_and_from_all_over(spark):
+    rows = [row.id for row in rule_cascade.sampled(spark.range(100_000), 500).collect()]
+    assert 350 < len(rows) < 650 and min(rows) < 5000 and max(rows) > 95_000
+    assert rule_cascade.sampled(spark.range(30), 500).count() == 30
+
+
 @pytest.mark.parametrize(("query", "label", "least"), [(queries.scored_quality, "quality", 0.95), (queries.scored_toxicity, "toxic", 0.93)])
 def test_scores_hold_on_labels_that_were_not_learned(spark, data_root, query, label, least):
     folder = f"{data_root}/sf0.1"
@@ -67,13 +94,46 @@ def test_scores_hold_on_labels_that_were_not_learned(spark, data_root, query, la
 
 
 def test_surroundings_weigh_an_insult():
-    # The insult is an invented word.
+    # The insults are invented words.
     lexicon = toxic_grammar.Lexicon({"grunk": 1.0, "blor*": 0.9})
-    plain, denied, reported = (toxic_grammar.toxicity(text, lexicon) for text in ("you grunk", "you are not grunk", "he said you grunk"))
-    assert 0 < denied < reported < plain
-    assert toxic_grammar.toxicity("a blorify. a Blorix!", lexicon) > toxic_grammar.toxicity("a blorify.", lexicon)
-    assert toxic_grammar.toxicity("i will hurt you", lexicon) > 0 == toxic_grammar.toxicity("it may hurt. you know", lexicon)
-    assert toxic_grammar.toxicity("", lexicon) == 0 == len(toxic_grammar.learn_insults([LabelledText("one text", 1, 1.0)]))
+    texts = ("you grunk", "a grunk", "you are not grunk", "he said you grunk", "grunk you are", "it grunk. you know")
+    plain, alone, denied, reported, before, apart = (toxic_grammar.clause_weight(text, lexicon) for text in texts)
+    assert 0 < denied < reported < plain == pytest.approx(before)
+    assert alone == apart < plain
+    assert toxic_grammar.clause_weight("a blorify. a Blorix!", lexicon) > toxic_grammar.clause_weight("a blorify.", lexicon)
+    assert toxic_grammar.clause_weight("", lexicon) == 0 == len(toxic_grammar.learn_insults([LabelledText("one text", 1, 1.0)]))
+
+
+def test_a_threat_needs_its_object():
+    weight = functools.partial(toxic_grammar.clause_weight, lexicon=toxic_grammar.Lexicon({}))
+    assert weight("i will hurt you") == weight("ich werde dich umbringen") == 2.0
+    assert weight("it may hurt. you know") == weight("they hurt") == 0
+    assert 0 < weight("i will not hurt you") < weight("he said i will hurt you") < 2.0
+    few_labels = toxic_grammar.fit_toxicity([LabelledText("a text", 0, 1.0), LabelledText("", 0, 1.0)])
+    low, high = few_labels.scores([0.0, weight("i will kill you")])
+    assert low < 0.5 < 0.7 < high
+
+
+def test_the_composed_table_weighs_clauses_as_its_parts_say():
+    rng = random.Random(3)
+    g = toxic_grammar
+    anyone = (g.TARGET, g.OBJECT)
+    for _ in range(3000):
+        clause = [rng.choice(b"ITGONRoooo") for _ in range(rng.randint(1, 14))]
+        expected = 0.0
+        for i, symbol in enumerate(clause):
+            if symbol in g.HARMS:
+                harm = g.HARMS[symbol]
+                after = list(itertools.takewhile(lambda x: x not in g.HARMS, clause[i + 1 : i + 4]))
+                before = set(clause[max(0, i - 6) : i]) & set(anyone) if symbol == g.INSULT else g.OBJECT in clause[max(0, i - 3) : i]
+                weight = harm.aimed if before or set(after) & set(anyone) else harm.alone
+                weight *= harm.denied if g.NEGATION in clause[max(0, i - 2) : i] else 1
+                expected += weight * (harm.reported if g.REPORT in clause[max(0, i - 8) : i] else 1)
+        state, found = 0, 0.0
+        for symbol in clause:
+            state, weight = g.grammar()[state][symbol]
+            found += weight
+        assert found == pytest.approx(expected)
 
 
 def test_items_are_found_wherever_they_stand(spark, documents, texts):

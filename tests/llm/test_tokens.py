@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from series_catalog.llm import id_files, merge_automaton
@@ -64,3 +65,13 @@ def test_id_files_list_documents_in_order(spark, documents, texts, definition, n
         assert (row.doc_id, row.start, row.n_tokens, row.ids) == (i, start, len(ids), ids)
         start += len(ids)
     assert written(no_documents) == []
+
+
+def test_every_id_file_is_read_by_its_own_task(spark, documents, definition):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        files = id_files.write_id_files(documents, scratch_dir(spark, "token-ids"), library_encoder, definition, 50_257, end_id=0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    read = id_files.read_id_files(files, lambda ids: (len(ids),), "size long").groupBy(F.spark_partition_id()).count()
+    assert read.count() == files.count() > 2
