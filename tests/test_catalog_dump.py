@@ -143,3 +143,20 @@ def test_job_count_does_not_grow_with_the_catalog(spark, data_root, job):
     # 45, 450 and 4,500 listed tables: a fixed handful of jobs each time; AQE's
     # runtime choice of join strategy may add or save one.
     assert max(counts) <= 12 and max(counts) - min(counts) <= 1, counts
+
+
+def test_table_listings_are_never_sent_whole_to_every_task(spark, tmp_path):
+    # Made-up catalog; its files are small enough for Spark to broadcast them by their size.
+    entries = spark.createDataFrame([("db", "t", False), ("db", "empty", False)], "owner string, table_name string, is_temporary boolean")
+    lists = spark.createDataFrame([("db", "t", ["a", "dt", None])], "owner string, table_name string, names array<string>")
+    listing = [("a", "int"), ("dt", "date"), ("# Partition Information", ""), ("# col_name", "data_type"), ("dt", "date"), ("# Detailed Table Information", ""), ("Type", "EXTERNAL")]
+    lines = spark.createDataFrame([("db", "t", i, name, kind, None) for i, (name, kind) in enumerate(listing)], "owner string, table_name string, row_pos int, col_name string, data_type string, comment string")
+    for name, frame in {"entries": entries, "lists": lists, "lines": lines}.items():
+        frame.write.parquet(f"{tmp_path}/{name}")
+    entries, lists, lines = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("entries", "lists", "lines"))
+    tables, labelled = inventory.permanent_tables(entries), describe.labelled_lines(lines)
+    found = inventory.summary_by_database(entries.select("owner"), tables, lists, labelled)
+    assert [tuple(row) for row in found.collect()] == [("db", 2, 0, 1, 1, 1, 3)]
+    for frame in (found, inventory.table_inventory(tables, lists, labelled), inventory.column_inventory(tables, lists, labelled)):
+        joins = [line for line in frame._jdf.queryExecution().sparkPlan().toString().split("\n") if "Join" in line and "table_name" in line]
+        assert joins and not [line for line in joins if "Broadcast" in line], joins
