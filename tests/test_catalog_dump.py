@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duckdb_frame
 from series_catalog.operators import describe, inventory
@@ -160,3 +161,18 @@ def test_table_listings_are_never_sent_whole_to_every_task(spark, tmp_path):
     for frame in (found, inventory.table_inventory(tables, lists, labelled), inventory.column_inventory(tables, lists, labelled)):
         joins = [line for line in frame._jdf.queryExecution().sparkPlan().toString().split("\n") if "Join" in line and "table_name" in line]
         assert joins and not [line for line in joins if "Broadcast" in line], joins
+
+
+def test_many_listing_lines_are_spread_over_all_shuffle_partitions(spark, monkeypatch):
+    lines = spark.range(6000).selectExpr(
+        "concat('shop', id % 3) AS owner", "concat('t', id % 300) AS table_name", "CAST(id DIV 300 AS int) AS row_pos",
+        "concat('c', id DIV 300) AS col_name", "'int' AS data_type", "'' AS comment",
+    )
+    tables = lines.where("table_name < 't2'").select(*TK).distinct()
+    whole = describe.labelled_lines(lines, tables)
+    monkeypatch.setattr(describe, "LINES_PER_TASK", 200)
+    dealt = describe.labelled_lines(lines, tables)
+    held = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(held) == int(spark.conf.get("spark.sql.shuffle.partitions")) and max(held) < sum(held) / 3
+    assert sum(held) == whole.count() == 20 * tables.count()
+    assert dealt.exceptAll(whole).isEmpty()
