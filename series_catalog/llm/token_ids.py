@@ -16,6 +16,7 @@ import numpy as np
 
 _TWO_SPACES = re.compile(r"\s\s")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
+_JOINABLE = re.compile(r"[ \n]\S+")
 LONGEST_KEPT = 256
 
 #: Encodes strings; the ids of each as little-endian 32-bit integers.
@@ -89,18 +90,16 @@ def library_encoder(definition: str) -> EncodeMany:
     begins_unit = np.zeros(max(vocabulary.values()) + 1, bool)
     begins_unit[[i for token, i in vocabulary.items() if token[0] in "ĠĊ"]] = True
 
-    def joinable(unit: str) -> bool:
-        return unit[:1] in (" ", "\n") and len(unit.split()) == 1 and len(unit) == 1 + len(unit.split()[0])
-
     def encode_many(units: list[str]) -> list[bytes]:
         out = [b""] * len(units)
-        plain = [i for i, unit in enumerate(units) if joinable(unit)]
+        joinable = list(map(_JOINABLE.fullmatch, units))
+        plain = [i for i, found in enumerate(joinable) if found]
         joined = ["".join([units[i] for i in plain[at : at + 200]]) for at in range(0, len(plain), 200)]
         ids = np.fromiter(chain.from_iterable(x.ids for x in tokenizer.encode_batch_fast(joined, add_special_tokens=False)), "<u4")
         data, starts = ids.tobytes(), (4 * np.flatnonzero(begins_unit[ids])).tolist()
         for i, start, stop in zip(plain, starts, [*starts[1:], len(data)] if plain else (), strict=True):
             out[i] = data[start:stop]
-        other = [i for i, unit in enumerate(units) if unit and not joinable(unit)]
+        other = [i for i, unit in enumerate(units) if unit and not joinable[i]]
         for i, x in zip(other, tokenizer.encode_batch_fast([units[i] for i in other], add_special_tokens=False), strict=True):
             out[i] = np.array(x.ids, "<u4").tobytes()
         return out
