@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import functools
 import json
-import struct
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -189,7 +189,13 @@ def shared_automaton(definition: str) -> MergeAutomaton:
 def automaton_encoder(definition: str) -> EncodeMany:
     """`encode_many` by the automaton."""
     encode = shared_automaton(definition).encode
-    return lambda units: [struct.pack(f"<{len(ids)}I", *ids) for ids in map(encode, units)]
+
+    def encode_many(units: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = list(map(encode, units))
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), "<u4", sizes.sum()), np.cumsum(sizes) - sizes, sizes
+
+    return encode_many
 
 
 def encode_documents(

@@ -8,9 +8,11 @@ ids of the units, put together, are the ids of the text.
 from __future__ import annotations
 
 import functools
+import os
 import re
+from collections import defaultdict
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, compress, islice
 
 import numpy as np
 
@@ -18,9 +20,10 @@ _TWO_SPACES = re.compile(r"\s\s")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _JOINABLE = re.compile(r"[ \n]\S+")
 LONGEST_KEPT = 256
+JOINED = 50
 
-#: Encodes strings; the ids of each as little-endian 32-bit integers.
-EncodeMany = Callable[[list[str]], list[bytes]]
+#: Encodes strings: all their ids as unsigned 32-bit integers, where each string's begin and how many it has.
+EncodeMany = Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def units_of(text: str) -> list[str]:
@@ -35,43 +38,64 @@ def spelled(unit: str) -> str:
     return unit if unit[:1] == "\n" else " " + unit
 
 
+def gathered(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of `ids` that begin at `starts` and are `sizes` long, one after another."""
+    ends = np.cumsum(sizes)
+    return ids[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 class TextEncoder:
     """Ids of texts by way of their units.
 
-    `encode_many` encodes a list of strings.  Ids of at most 2 x `limit` units are
-    remembered: when the newer half is full, the older half is forgotten.
+    `encode_many` encodes a list of strings.  Units are numbered as they are met, and the ids of all units of a call are
+    gathered by number at once.  When more than 2 x `limit` units are remembered, the `limit` used most stay; older uses count less.
     """
 
     def __init__(self, encode_many: EncodeMany, limit: int = 350_000):
         self._encode_many, self._limit = encode_many, limit
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-
-    def _learn(self, units: set[str]) -> None:
-        new = []
-        for unit in units:
-            code = self._older.get(unit)
-            if code is None:
-                new.append(unit)
-            else:
-                self._known[unit] = code
-        self._known.update(zip(new, self._encode_many(list(map(spelled, new))), strict=True))
+        self._numbers: defaultdict[str, int] = defaultdict()
+        self._numbers.default_factory = self._numbers.__len__  # a new unit gets the next number
+        self.forget()
 
     def forget(self) -> None:
         """Give back the memory of all units."""
-        self._known, self._older = {}, {}
+        self._numbers.clear()
+        self._ids = np.zeros(0, "<u4")
+        self._starts, self._sizes, self._uses = (np.zeros(0, np.int64) for _ in range(3))
+
+    def _forget_rare(self) -> None:
+        units = list(self._numbers)
+        most_used = np.sort(np.argsort(-self._uses, kind="stable")[: self._limit])
+        kept = np.array([i for i in most_used.tolist() if len(units[i]) <= LONGEST_KEPT], np.int64)
+        sizes, uses = self._sizes[kept], self._uses[kept] // 2
+        ids = gathered(self._ids, self._starts[kept], sizes)
+        self.forget()
+        self._numbers.update(zip(map(units.__getitem__, kept.tolist()), range(len(kept))))
+        self._ids, self._starts, self._sizes, self._uses = ids, np.cumsum(sizes) - sizes, sizes, uses
+
+    def _learn(self, units: list[str]) -> None:
+        ids, starts, sizes = self._encode_many(list(map(spelled, units)))
+        self._starts = np.concatenate([self._starts, starts + len(self._ids)])
+        self._sizes = np.concatenate([self._sizes, sizes])
+        self._ids = np.concatenate([self._ids, ids])
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of each text as unsigned 32-bit integers; the empty text has none."""
         split = [units_of(text) for text in texts]
-        heads = self._encode_many([units.pop(0) for units in split])
-        if len(self._known) > self._limit:
-            self._known, self._older = {}, {k: v for k, v in self._known.items() if len(k) <= LONGEST_KEPT}
-        self._learn(set().union(*split).difference(self._known))
-        code = self._known.__getitem__
+        heads, head_starts, head_sizes = self._encode_many([units.pop(0) for units in split])
+        if len(self._numbers) > 2 * self._limit:
+            self._forget_rare()
+        known, n_units = len(self._numbers), np.array([len(units) for units in split], np.int64)
+        numbers = np.fromiter(map(self._numbers.__getitem__, chain.from_iterable(split)), np.int64, n_units.sum())
+        del split
+        self._learn(list(islice(reversed(self._numbers), len(self._numbers) - known))[::-1])
+        self._uses = np.bincount(numbers, minlength=len(self._numbers)) + np.pad(self._uses, (0, len(self._numbers) - known))
+        sizes = self._sizes[numbers]
+        ids = gathered(self._ids, self._starts[numbers], sizes)
+        ends = np.append(0, np.cumsum(sizes))[np.cumsum(n_units)].tolist()
         return [
-            np.frombuffer(head + b"".join(map(code, units)), "<u4")
-            for head, units in zip(heads, split, strict=True)
+            np.concatenate([heads[at : at + size], ids[start:end]])
+            for at, size, start, end in zip(head_starts.tolist(), head_sizes.tolist(), [0, *ends], ends)
         ]
 
 
@@ -83,6 +107,7 @@ def library_encoder(definition: str) -> EncodeMany:
     """
     from tokenizers import Tokenizer
 
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; threads would only add work
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -90,19 +115,20 @@ def library_encoder(definition: str) -> EncodeMany:
     begins_unit = np.zeros(max(vocabulary.values()) + 1, bool)
     begins_unit[[i for token, i in vocabulary.items() if token[0] in "ĠĊ"]] = True
 
-    def encode_many(units: list[str]) -> list[bytes]:
-        out = [b""] * len(units)
-        joinable = list(map(_JOINABLE.fullmatch, units))
-        plain = [i for i, found in enumerate(joinable) if found]
-        joined = ["".join([units[i] for i in plain[at : at + 200]]) for at in range(0, len(plain), 200)]
-        ids = np.fromiter(chain.from_iterable(x.ids for x in tokenizer.encode_batch_fast(joined, add_special_tokens=False)), "<u4")
-        data, starts = ids.tobytes(), (4 * np.flatnonzero(begins_unit[ids])).tolist()
-        for i, start, stop in zip(plain, starts, [*starts[1:], len(data)] if plain else (), strict=True):
-            out[i] = data[start:stop]
-        other = [i for i, unit in enumerate(units) if unit and not joinable[i]]
-        for i, x in zip(other, tokenizer.encode_batch_fast([units[i] for i in other], add_special_tokens=False), strict=True):
-            out[i] = np.array(x.ids, "<u4").tobytes()
-        return out
+    def encoded(strings: list[str]) -> list[list[int]]:
+        return [x.ids for x in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+
+    def encode_many(units: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        joinable = np.fromiter(map(bool, map(_JOINABLE.fullmatch, units)), bool, len(units))
+        plain, other = list(compress(units, joinable)), encoded(list(compress(units, ~joinable)))
+        joined = encoded(["".join(plain[at : at + JOINED]) for at in range(0, len(plain), JOINED)])
+        ids = np.fromiter(chain.from_iterable(joined), "<u4")
+        starts, sizes = np.zeros(len(units), np.int64), np.zeros(len(units), np.int64)
+        starts[joinable] = np.flatnonzero(begins_unit[ids])
+        sizes[joinable] = np.diff(starts[joinable], append=len(ids))
+        sizes[~joinable] = list(map(len, other))
+        starts[~joinable] = len(ids) + np.cumsum(sizes[~joinable]) - sizes[~joinable]
+        return np.concatenate([ids, np.fromiter(chain.from_iterable(other), "<u4")]), starts, sizes
 
     return encode_many
 

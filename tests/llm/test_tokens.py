@@ -28,6 +28,21 @@ def test_both_encoders_match_the_library_on_random_texts(definition):
             assert automaton.decode(ids).decode() == text
 
 
+def test_units_used_often_stay_known_when_rare_ones_are_forgotten(definition):
+    encode_many, asked = library_encoder(definition), []
+
+    def noted(units):
+        asked.extend(units)
+        return encode_many(units)
+
+    encoder, library = TextEncoder(noted, limit=20), Tokenizer.from_str(definition)
+    texts = [" ".join(["start", *(["often"] * 9 if k % 4 == 0 else []), *(f"rare{k}x{i}" for i in range(30))]) for k in range(12)]
+    for text in texts:
+        (ids,) = encoder([text])
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+    assert asked.count(" often") == 1
+
+
 def test_documents_survive_encoding_and_decoding(documents, texts, definition, no_documents):
     def describe(automaton, ids):
         return (automaton.decode(ids).decode(),)
